@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.plans import dims, fleet, reports, trips
+from tripyard.plans import dims, fleet, fleet_reports, reports, trips
 from tripyard.plans.warehouse import Warehouse
 from tripyard.session import apply_job_conf
 
@@ -233,3 +233,146 @@ def trip_weather_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_pickup_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
     return reports.airport_pickup_fact(w.trips_wide, w.source("zone_versions"))
+
+
+# -- fleet --------------------------------------------------------------------
+
+def stage_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse(spark, data_dir).staged_shifts.select(
+        "shift_id", "vehicle_id", "driver_id", "shift_date", "shift_start_ts", "effective_end_ts",
+        "is_unclosed_shift", "shift_seconds", "odometer_miles",
+    )
+
+
+def stage_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse(spark, data_dir).staged_status_events
+
+
+def stage_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse(spark, data_dir).staged_maintenance
+
+
+def stage_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.stage_vehicles(warehouse(spark, data_dir).source("vehicles"))
+
+
+def status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse(spark, data_dir).status_intervals
+
+
+def shift_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse(spark, data_dir).shift_occupancy
+
+
+def shift_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse(spark, data_dir).shift_economics
+
+
+def fct_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse(spark, data_dir).fct_shift.drop("shift_date", "available_seconds")
+
+
+def fct_status_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse(spark, data_dir).fct_status_interval.drop("interval_date")
+
+
+def fct_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse(spark, data_dir).fct_maintenance
+
+
+def assign_trips_to_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return fleet.assign_trips_to_shifts(w.unique_assignments, w.conformed_trips, w.staged_shifts)
+
+
+def drop_overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.drop_overlapping_trips(warehouse(spark, data_dir).vehicle_trips)
+
+
+def vehicle_trip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return fleet.vehicle_trip_sessions(w.vehicle_trips, w.rules).select("vehicle_id", "trip_key", "session_seq")
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return fleet.session_summary(fleet.vehicle_trip_sessions(w.vehicle_trips, w.rules), w.rules)
+
+
+def derive_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return fleet.derive_status_events(w.staged_shifts, w.unique_assignments, w.conformed_trips, w.rules)
+
+
+# -- fleet reports ----------------------------------------------------------
+
+def _driver_daily(w: Warehouse) -> DataFrame:
+    return fleet_reports.agg_driver_daily(w.fct_shift, w.source("drivers"))
+
+
+def _vehicle_daily(w: Warehouse) -> DataFrame:
+    return fleet_reports.agg_vehicle_daily(w.fct_shift, w.source("vehicles"))
+
+
+def _vehicle_monthly(w: Warehouse) -> DataFrame:
+    return fleet_reports.agg_vehicle_monthly(_vehicle_daily(w), w.source("maintenance_events"))
+
+
+def _zone_hourly(w: Warehouse) -> DataFrame:
+    return fleet_reports.agg_zone_occupancy_hourly(w.fct_status_interval, w.current_zones)
+
+
+def agg_driver_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _driver_daily(warehouse(spark, data_dir))
+
+
+def agg_driver_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet_reports.agg_driver_monthly(_driver_daily(warehouse(spark, data_dir)))
+
+
+def driver_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet_reports.driver_weekly(_driver_daily(warehouse(spark, data_dir)))
+
+
+def mart_driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return fleet_reports.mart_driver_scorecard(fleet_reports.agg_driver_monthly(_driver_daily(w)), w.rules)
+
+
+def agg_vehicle_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _vehicle_daily(warehouse(spark, data_dir))
+
+
+def garage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet_reports.garage_daily(_vehicle_daily(warehouse(spark, data_dir)))
+
+
+def agg_vehicle_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _vehicle_monthly(warehouse(spark, data_dir))
+
+
+def agg_garage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet_reports.agg_garage_monthly(_vehicle_monthly(warehouse(spark, data_dir)))
+
+
+def mart_vehicle_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return fleet_reports.mart_vehicle_utilisation(_vehicle_monthly(w), w.source("vehicles"))
+
+
+def vehicle_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet_reports.vehicle_monthly_scorecard(_vehicle_monthly(warehouse(spark, data_dir)))
+
+
+def agg_zone_occupancy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _zone_hourly(warehouse(spark, data_dir))
+
+
+def agg_zone_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return fleet_reports.agg_zone_monthly(_zone_hourly(w), w.fct_status_interval, w.current_zones, w.rules)
+
+
+def approx_zone_month_distinct_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return fleet_reports.approx_zone_month_distinct_drivers(w.fct_status_interval, w.current_zones, w.rules)
