@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.plans import dims, fleet, fleet_reports, reports, trips
+from tripyard.operators import profiling
+from tripyard.plans import dims, fleet, fleet_reports, quality, reports, trips
 from tripyard.plans.warehouse import Warehouse
 from tripyard.session import apply_job_conf
 
@@ -376,3 +377,74 @@ def agg_zone_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_zone_month_distinct_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
     return fleet_reports.approx_zone_month_distinct_drivers(w.fct_status_interval, w.current_zones, w.rules)
+
+
+# -- data tests and profiling -------------------------------------------------
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique(warehouse(spark, data_dir))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null(warehouse(spark, data_dir))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_accepted_values(warehouse(spark, data_dir))
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_relationships(warehouse(spark, data_dir))
+
+
+def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique_combination(warehouse(spark, data_dir))
+
+
+def check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_freshness(warehouse(spark, data_dir))
+
+
+def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_row_count(warehouse(spark, data_dir))
+
+
+def check_scd2_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_scd2_overlap(warehouse(spark, data_dir))
+
+
+def check_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_rollup(warehouse(spark, data_dir))
+
+
+def check_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_ratio(warehouse(spark, data_dir))
+
+
+def check_time_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_time_budget(warehouse(spark, data_dir))
+
+
+def check_violation_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_violation_limit(warehouse(spark, data_dir))
+
+
+def check_forbidden_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_forbidden_rows(warehouse(spark, data_dir))
+
+
+def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.run_data_tests(warehouse(spark, data_dir))
+
+
+def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.profile_columns(warehouse(spark, data_dir).source("yellow_trips"))
+
+
+def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.top_values(warehouse(spark, data_dir).source("yellow_trips"))
+
+
+def join_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return profiling.join_evidence(w.conformed_trips, "pickup_location_id", w.source("zone_versions"), "location_id")
