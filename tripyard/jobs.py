@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators import profiling
-from tripyard.plans import dims, fleet, fleet_reports, quality, reports, trips
+from tripyard.plans import dims, fleet, fleet_reports, nightly, quality, reports, trips
 from tripyard.plans.warehouse import Warehouse
-from tripyard.session import apply_job_conf
+from tripyard.session import apply_job_conf, new_run_dir
+from tripyard.sources import landing
+from tripyard.sources.tables import table_path
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -448,3 +450,32 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
     return profiling.join_evidence(w.conformed_trips, "pickup_location_id", w.source("zone_versions"), "location_id")
+
+
+# -- storage ------------------------------------------------------------------
+
+_TRIP_FEEDS = ("yellow_trips", "green_trips")
+
+
+def land_trip_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land both trip feeds unchanged as bronze tables in a fresh run folder
+    under the shared folder, and return the per-file manifest."""
+    apply_job_conf(spark)
+    bronze = new_run_dir(spark, "bronze")
+    return landing.land_trip_feeds(spark, {n: table_path(data_dir, n) for n in _TRIP_FEEDS}, bronze)
+
+
+def sample_landing(spark: SparkSession, data_dir: str, fraction: float = 0.05, seed: int = 20240817) -> DataFrame:
+    """Land a seeded Bernoulli sample of the yellow feed and return the landed rows."""
+    apply_job_conf(spark)
+    bronze = new_run_dir(spark, "bronze-sample")
+    landing.land_trip_feeds(spark, {"yellow_trips": table_path(data_dir, "yellow_trips")}, bronze, fraction, seed)
+    return spark.read.parquet(f"{bronze}/yellow_trips").select(
+        "vendorid", "tpep_pickup_datetime", "pulocationid", "total_amount", "_source_file"
+    )
+
+
+def nightly_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole nightly build into a fresh run folder; returns table sizes and test verdicts."""
+    apply_job_conf(spark)
+    return nightly.build_nightly(spark, data_dir, new_run_dir(spark, "warehouse"))
