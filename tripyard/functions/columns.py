@@ -126,12 +126,13 @@ def band_order(value, bands) -> Column:
 def broadcast_if_small(df, max_bytes: int = 64 * 1024 * 1024):
     """Hint a broadcast only when Catalyst's size estimate of ``df`` is under ``max_bytes``.
 
-    The estimate comes from file sizes and the optimized plan, so no job runs.
-    Above the bound the frame is returned unhinted and the planner falls back
-    to a shuffle join.
+    The estimate comes from file sizes propagated through the analyzed plan
+    (an upper bound for filters and projections), so no job runs.  Above the
+    bound the frame is returned unhinted and the planner falls back to a
+    shuffle join.
     """
     try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = int(str(df._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     except Exception:
         return df
     return F.broadcast(df) if size <= max_bytes else df

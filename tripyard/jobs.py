@@ -20,8 +20,13 @@ from tripyard.sources.tables import table_path
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The session's warehouse over ``data_dir``, built once and reused.
+
+    Only lazy plans are shared (no data is cached), so every job still reads
+    its sources in full; sharing saves rebuilding the model graph per job.
+    """
     apply_job_conf(spark)
-    return Warehouse(spark, data_dir)
+    return Warehouse.for_session(spark, data_dir)
 
 
 # -- trips -------------------------------------------------------------------

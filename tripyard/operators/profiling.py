@@ -12,33 +12,49 @@ from tripyard.operators.stats import top_k_per_group
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: type, NULL count and share, exact distinct count and
-    min / max as text.  All columns are profiled in a single aggregation (one
-    scan), then turned into rows."""
+    min / max as text.
+
+    NULL counts, minima and maxima come from one plain aggregation over the
+    typed columns.  Distinct counts come from a narrow unpivot to (column,
+    exact value text) pairs, deduplicated by a partially aggregated group-by
+    and then counted per column - rather than one aggregate with a distinct
+    count per column, which would replicate every full row once per column.
+    """
+    fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
+    for i, f in enumerate(fields):
         c = F.col(f.name)
         aggs += [
             F.count(c).alias(f"_nn{i}"),
-            F.count_distinct(c).alias(f"_d{i}"),
             text_of(F.min(c), f.dataType).alias(f"_min{i}"),
             text_of(F.max(c), f.dataType).alias(f"_max{i}"),
         ]
     one = df.agg(*aggs)
-    rows = F.inline(F.array(*[
+    basic = one.select(F.inline(F.array(*[
         F.struct(
+            F.lit(i).alias("_i"),
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
             F.col("_rows").alias("row_count"),
             (F.col("_rows") - F.col(f"_nn{i}")).alias("null_count"),
-            F.col(f"_d{i}").alias("distinct_count"),
             F.col(f"_min{i}").alias("min_value"),
             F.col(f"_max{i}").alias("max_value"),
         )
-        for i, f in enumerate(df.schema.fields)
-    ]))
-    return one.select(rows).withColumn(
-        "null_pct", F.try_divide(F.col("null_count") * 100.0, F.col("row_count"))
-    ).select("column_name", "data_type", "row_count", "null_count", "null_pct", "distinct_count", "min_value", "max_value")
+        for i, f in enumerate(fields)
+    ])))
+    # Spark's own cast to text is exact (shortest round-trip form for doubles),
+    # so distinct texts are distinct values.
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.col(f.name).cast("string").alias("_v")) for i, f in enumerate(fields)
+    ])).alias("p")).select("p._i", "p._v").where(F.col("_v").isNotNull())
+    distinct = pairs.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_count"))
+    out = basic.join(distinct, "_i", "left")
+    return out.select(
+        "column_name", "data_type", "row_count", "null_count",
+        F.try_divide(F.col("null_count") * 100.0, F.col("row_count")).alias("null_pct"),
+        F.coalesce(F.col("distinct_count"), F.lit(0).cast("bigint")).alias("distinct_count"),
+        "min_value", "max_value",
+    )
 
 
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -13,12 +13,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.functions.columns import broadcast_if_small
 from tripyard.plans import dims, fleet, trips
 from tripyard.settings import DEFAULT_RULES, Rules
 from tripyard.sources.tables import read_source
 
 
 class Warehouse:
+    _shared: dict = {}
+
+    @classmethod
+    def for_session(cls, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> "Warehouse":
+        """One warehouse per (session, folder, rules), so jobs in a session share lazy plans."""
+        key = (id(spark), spark.sparkContext.applicationId, data_dir, rules)
+        if key not in cls._shared:
+            cls._shared[key] = cls(spark, data_dir, rules)
+        return cls._shared[key]
+
     def __init__(self, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, validate: bool = True):
         self.spark = spark
         self.data_dir = data_dir
@@ -77,6 +88,10 @@ class Warehouse:
 
     def fct_trip_with_zones(self) -> DataFrame:
         """The trip fact with the as-of pickup and dropoff zone versions' attributes."""
+        return self._fct_trip_with_zones
+
+    @cached_property
+    def _fct_trip_with_zones(self) -> DataFrame:
         z = self.dim_zone
         pz = z.select(
             F.col("zone_key").alias("_pzk"), F.col("location_id").alias("pickup_zone_location_id"),
@@ -86,8 +101,6 @@ class Warehouse:
             F.col("zone_key").alias("_dzk"), F.col("location_id").alias("dropoff_zone_location_id"),
             F.col("borough_name").alias("dropoff_borough"),
         )
-        from tripyard.functions.columns import broadcast_if_small
-
         return (
             self.fct_trip.join(broadcast_if_small(pz), F.col("pickup_zone_key") == F.col("_pzk"), "left")
             .join(broadcast_if_small(dz), F.col("dropoff_zone_key") == F.col("_dzk"), "left")

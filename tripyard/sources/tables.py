@@ -36,16 +36,21 @@ def validate_schema(found, declared, name: str) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# Locations already validated in this process, so repeated reads skip the footer check.
+_VALIDATED: set[tuple[str, str]] = set()
+
+
 def read_source(spark: SparkSession, data_dir: str, name: str, validate: bool = True) -> DataFrame:
     """Read one source table with its declared schema.
 
     With ``validate`` the file footer schema is compared with the declaration
-    first (metadata only, no data is scanned).
+    first (metadata only, no data is scanned), once per location and process.
     """
     declared = SOURCE_SCHEMAS[name]
     path = table_path(data_dir, name)
-    if validate:
+    if validate and (path, name) not in _VALIDATED:
         validate_schema(spark.read.parquet(path).schema, declared, name)
+        _VALIDATED.add((path, name))
     return spark.read.schema(declared).parquet(path)
 
 
