@@ -54,7 +54,7 @@ def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def billable_trips_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return trips.billable_in_window(w.conformed_trips, w.rules).select(
         "trip_key", "service_type", "pickup_datetime", "payment_type", "total_amount"
     )
@@ -148,77 +148,77 @@ def dim_fare_regime(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- trip reports -------------------------------------------------------------
 
 def mart_daily_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return reports.mart_daily_zone_revenue(w.fct_trip_with_zones(), w.rules)
 
 
 def zone_daypart_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return reports.zone_daypart_revenue(w.fct_trip_with_zones(), w.rules)
 
 
 def agg_trip_zone_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return reports.agg_trip_zone_daily(w.fct_trip_with_zones(), w.rules)
 
 
 def agg_trip_zone_daypart_dow(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return reports.agg_trip_zone_daypart_dow(w.fct_trip_with_zones(), w.rules)
 
 
 def approx_median_total_zone_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return reports.approx_median_total_zone_daypart(w.fct_trip_with_zones(), w.rules)
 
 
 def agg_od_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return reports.agg_od_flow_matrix(w.fct_trip_with_zones(), w.rules)
 
 
 def borough_od_flow_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return reports.borough_od_flow_monthly(w.fct_trip_with_zones(), w.rules)
 
 
 def agg_trip_band_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return reports.agg_trip_band_profile(w.fct_trip_with_zones(), w.rules)
 
 
 def borough_dow_daypart_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return reports.borough_dow_daypart_demand(w.fct_trip_with_zones(), w.rules)
 
 
 def mart_monthly_service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return reports.mart_monthly_service_summary(w.fct_trip_with_zones(), w.rules)
 
 
 def monthly_service_rate_plan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return reports.monthly_service_rate_plan_summary(w.fct_trip_with_zones(), w.rules)
 
 
 def mart_revenue_component_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return reports.mart_revenue_component_bridge(w.fct_trip_with_zones(), w.rules)
 
 
 def mart_trip_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return reports.mart_trip_quality_scorecard(w.fct_trip_with_zones(), w.rules)
 
 
 def gold_daily_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return reports.gold_daily_zone_revenue(w.conformed_trips, w.zone_attributes, w.rules)
 
 
 def gold_monthly_service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return reports.gold_monthly_service_summary(w.conformed_trips, w.source("payment_methods"), w.rules)
 
 
@@ -234,7 +234,7 @@ def agg_weather_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_weather_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir).in_window
     return reports.trip_weather_slice(w.fct_trip_with_zones(), w.source("weather_daily"), w.rules)
 
 

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions.columns import broadcast_if_small
+from tripyard.functions.columns import broadcast_if_small, in_window
 from tripyard.plans import dims, fleet, trips
 from tripyard.settings import DEFAULT_RULES, Rules
 from tripyard.sources.tables import read_source
@@ -30,13 +30,32 @@ class Warehouse:
             cls._shared[key] = cls(spark, data_dir, rules)
         return cls._shared[key]
 
-    def __init__(self, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, validate: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, validate: bool = True,
+                 window_only: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.rules = rules
         self.validate = validate
+        self.window_only = window_only
         self._sources: dict[str, DataFrame] = {}
 
+    @cached_property
+    def in_window(self) -> "Warehouse":
+        """The same warehouse restricted to trips picked up in the reporting window.
+
+        The window filter is applied to the raw feed rows, before the
+        deduplication shuffle, so it reaches the Parquet scans (row groups
+        outside the window are skipped).  This is exact: the natural key holds
+        the pickup time to the second and the window bounds are whole seconds,
+        so all copies of a trip fall on the same side of each bound.  Reports
+        restricted to the window are built from this view.
+        """
+        if self.window_only:
+            return self
+        view = Warehouse(self.spark, self.data_dir, self.rules, self.validate, window_only=True)
+        view._sources = self._sources
+        return view
+
     # -- sources ---------------------------------------------------------
     def source(self, name: str) -> DataFrame:
         if name not in self._sources:
@@ -47,7 +66,10 @@ class Warehouse:
     @cached_property
     def raw_trips(self) -> DataFrame:
         """Every raw row of both feeds under shared names, with its natural key."""
-        return trips.unify_feeds(self.source("yellow_trips"), self.source("green_trips"))
+        raw = trips.unify_feeds(self.source("yellow_trips"), self.source("green_trips"))
+        if self.window_only:
+            raw = raw.where(in_window("pickup_datetime", self.rules.report_start, self.rules.report_end))
+        return raw
 
     @cached_property
     def deduped_trips(self) -> DataFrame:
