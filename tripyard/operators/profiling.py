@@ -83,15 +83,18 @@ def top_values(df: DataFrame, n: int = 10) -> DataFrame:
     columns = [f.name for f in df.schema.fields
                if not isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))]
     counts = value_counts(df, columns)
-    distinct = counts.groupBy(F.col("column_name").alias("_cn")).agg(F.count(F.lit(1)).alias("_values"))
-    varied = counts.join(distinct.where(F.col("_values") > 1), F.col("column_name") == F.col("_cn"), "left_semi")
-    total = df.agg(F.count(F.lit(1)).alias("_rows"))
+    # Each column's counts sum to the table's row count (NULL is a value), so
+    # the share's denominator comes from the same grouped counts.
+    per_column = counts.groupBy(F.col("column_name").alias("_cn")).agg(
+        F.count(F.lit(1)).alias("_values"), F.sum("value_count").alias("_rows"),
+    )
+    varied = counts.join(per_column.where(F.col("_values") > 1), F.col("column_name") == F.col("_cn")).drop("_cn", "_values")
     order = [F.col("value_count").desc(), F.col("value_text").asc_nulls_first()]
     top = top_k_per_group(
         varied, ["column_name"], order, n,
         bucket_of=F.pmod(F.xxhash64(F.col("value_text")), F.lit(64)), rank_col="value_rank",
     )
-    return top.crossJoin(total).select(
+    return top.select(
         "column_name", F.col("value_rank").cast("int").alias("value_rank"), "value_text", "value_count",
         (F.col("value_count") / F.col("_rows")).alias("share"),
     )
