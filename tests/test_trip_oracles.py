@@ -18,6 +18,7 @@ CASES = {
     "zone_as_of_join": (jobs.zone_as_of_join, trips_sql.ZONE_AS_OF_JOIN_SQL),
     "trip_band_join": (jobs.trip_band_join, trips_sql.TRIP_BAND_JOIN_SQL),
     "fct_trip": (jobs.fct_trip, trips_sql.FCT_TRIP_SQL),
+    "fleet_trip_sample": (jobs.fleet_trip_sample, trips_sql.FLEET_TRIP_SAMPLE_SQL),
 }
 
 

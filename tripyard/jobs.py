@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators import profiling
+from tripyard.operators import profiling, sampling
 from tripyard.plans import dims, fleet, fleet_reports, nightly, quality, reports, trips
 from tripyard.plans.warehouse import Warehouse
 from tripyard.session import apply_job_conf, new_run_dir
@@ -484,3 +484,15 @@ def nightly_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole nightly build into a fresh run folder; returns table sizes and test verdicts."""
     apply_job_conf(spark)
     return nightly.build_nightly(spark, data_dir, new_run_dir(spark, "warehouse"))
+
+
+def fleet_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable hash-chosen share of in-window yellow trips lasting 0 to 6 hours, with a bucket each."""
+    w = warehouse(spark, data_dir).in_window
+    r = w.rules
+    eligible = w.staged_trips.where(
+        (F.col("service_type") == "yellow") & (F.col("trip_seconds") > 0) & (F.col("trip_seconds") < 6 * 3600)
+    )
+    return sampling.hash_sample(
+        eligible, "trip_key", r.fleet_sample_salt, r.fleet_sample_pct, r.fleet_sample_buckets
+    ).select("trip_key", "hash_value", "bucket")

@@ -232,3 +232,10 @@ SELECT trip_key, service_type, pickup_datetime, pickup_date_key, daypart_code, p
     is_fleet_attributed, trip_distance, trip_seconds, fare_amount, tip_amount, total_surcharges,
     airport_fee_filled AS airport_fee, total_amount, fare_residual, measurable_tip_rate, is_billable
 FROM wide"""
+
+FLEET_TRIP_SAMPLE_SQL = f"""WITH {TRIP_WIDE_CTE}, h AS (
+    SELECT trip_key, CAST(('0x' || substr(md5('fleet|' || trip_key), 1, 15)) AS BIGINT) AS hash_value FROM staged2
+    WHERE service_type = 'yellow' AND trip_seconds > 0 AND trip_seconds < 21600
+        AND pickup_datetime >= TIMESTAMP '2024-01-01' AND pickup_datetime < TIMESTAMP '2024-07-01'
+)
+SELECT trip_key, hash_value, CAST((hash_value // 100) % 420 AS INTEGER) AS bucket FROM h WHERE hash_value % 100 < 6"""
