@@ -144,3 +144,29 @@ def test_containment_join_matches_pairwise_check(spark, partitions, seed):
     got = sorted((x.trip_key, x.shift_id) for x in contained_in(r, i, "vehicle_id", "rs", "re", "ss", "se").collect())
     want = sorted((t[1], s[1]) for t in trips_ for s in shifts if t[0] == s[0] and s[2] <= t[2] and t[3] <= s[3])
     assert got == want
+
+
+@pytest.mark.parametrize("seed", SEEDS)
+@pytest.mark.parametrize("part", [[], ["g"]])
+def test_distributed_ranks_equal_window_functions(spark, partitions, seed, part):
+    from pyspark.sql import Window
+
+    from tripyard.operators.ranking import percent_rank_of, rank_by, row_number_by, tile_of
+
+    rng = random.Random(seed)
+    rows = [(i, rng.choice([None, 1, 2, 3]) if rng.random() < 0.9 else None,
+             None if rng.random() < 0.1 else float(rng.randint(0, 12))) for i in range(150)]
+    df = spark.createDataFrame(rows, "id int, g int, v double")
+    got = rank_by(df, part, "v", descending=True, out="r_desc", buckets=4)
+    got = row_number_by(got, part, "v", ["id"], out="rn", buckets=4)
+    got = rank_by(got, part, "v", descending=False, out="r_asc", buckets=4)
+    got = got.select("id", "r_desc", tile_of("rn", "rn_n", 4).alias("tile"),
+                     percent_rank_of("r_asc", "r_asc_n").alias("pr"))
+    w = Window.partitionBy(*part) if part else Window
+    want = df.select(
+        "id",
+        F.rank().over(w.orderBy(F.col("v").desc_nulls_last())).alias("r_desc"),
+        F.ntile(4).over(w.orderBy(F.col("v").asc_nulls_last(), "id")).alias("tile"),
+        F.percent_rank().over(w.orderBy(F.col("v").asc_nulls_last())).alias("pr"),
+    )
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())

@@ -20,7 +20,9 @@ from tripyard.functions.columns import (
     safe_ratio,
     week_start_monday,
 )
+from tripyard.operators.ranking import percent_rank_of, rank_by, row_number_by, tile_of
 from tripyard.plans.dims import make_model
+from tripyard.session import checkpointed
 from tripyard.settings import DEFAULT_RULES, Rules
 
 
@@ -283,26 +285,30 @@ def approx_zone_month_distinct_drivers(fct_status_interval: DataFrame, current_z
 
 def _ranked(df: DataFrame, part: list[str], id_col: str) -> DataFrame:
     """Fleet and garage rank by revenue per hour (descending, NULLs last),
-    quartile (ascending, ties by id, 4 best) and occupancy percent rank."""
-    rph = F.col("revenue_per_online_hour")
-    fleet = Window.partitionBy(*part).orderBy(rph.desc_nulls_last()) if part else Window.orderBy(rph.desc_nulls_last())
-    garage = Window.partitionBy(*part, "garage_id").orderBy(rph.desc_nulls_last())
-    quart = (Window.partitionBy(*part) if part else Window).orderBy(rph.asc_nulls_last(), F.col(id_col))
-    occ = (Window.partitionBy(*part) if part else Window).orderBy(F.col("occupancy_rate").asc_nulls_last())
+    quartile (ascending, ties by id, 4 best) and occupancy percent rank.
+
+    Computed with the distributed rank operators, so neither the fleet-wide
+    ranking nor a large garage or month is sorted in a single task."""
+    rph = "revenue_per_online_hour"
+    # The input is already at ranking grain; cutting its lineage keeps the
+    # rank joins from repeating the upstream plan.
+    r = checkpointed(df)
+    r = rank_by(r, part, rph, descending=True, out="fleet_rank")
+    r = rank_by(r, part + ["garage_id"], rph, descending=True, out="garage_rank")
+    r = row_number_by(r, part, rph, [id_col], out="_qrn")
+    r = rank_by(r, part, "occupancy_rate", descending=False, out="_occ_rank")
     return (
-        df.withColumn("fleet_rank", F.rank().over(fleet).cast("int"))
-        .withColumn("garage_rank", F.rank().over(garage).cast("int"))
-        .withColumn("revenue_quartile", F.ntile(4).over(quart).cast("int"))
-        .withColumn("occupancy_percentile", F.percent_rank().over(occ))
+        r.withColumn("revenue_quartile", tile_of("_qrn", "_qrn_n", 4))
+        .withColumn("occupancy_percentile", percent_rank_of("_occ_rank", "_occ_rank_n"))
+        .drop("fleet_rank_n", "garage_rank_n", "_qrn", "_qrn_n", "_occ_rank", "_occ_rank_n")
     )
 
 
 def mart_driver_scorecard(monthly: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whole-period driver totals, ratios and ranks.
 
-    Ranks span all drivers, so the final window holds one row per driver:
-    the input is first reduced to that grain by a partially aggregated
-    group-by, and the window never sees shift or trip rows."""
+    The input is first reduced to one row per driver by a partially
+    aggregated group-by; ranks are then computed without a single-task sort."""
     g = monthly.groupBy("driver_id", "driver_ref", "engagement_type", "garage_id").agg(
         F.sum("active_days").alias("active_days"),
         F.sum("shift_count").alias("shift_count"),
@@ -332,7 +338,7 @@ def mart_driver_scorecard(monthly: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
 
 def vehicle_monthly_scorecard(vehicle_monthly: DataFrame) -> DataFrame:
-    """Vehicles ranked within each month (windows partitioned by month)."""
+    """Vehicles ranked within each month."""
     return _ranked(vehicle_monthly, ["month_start_date"], "vehicle_id").select(
         "month_start_date", "vehicle_id", "garage_id", "online_hours", "gross_revenue", "occupancy_rate",
         "revenue_per_online_hour", "fleet_rank", "garage_rank", "revenue_quartile", "occupancy_percentile",

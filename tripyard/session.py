@@ -72,3 +72,20 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a small intermediate is reused many times in one plan (ranks
+    joined back to their input), so the plan does not repeat the upstream
+    chain; the data survives the loss of executors because it is written to
+    shared storage, not kept on them.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        base = shared_dir(spark)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(f"{base.rstrip('/')}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
