@@ -157,9 +157,9 @@ def test_distributed_ranks_equal_window_functions(spark, partitions, seed, part)
     rows = [(i, rng.choice([None, 1, 2, 3]) if rng.random() < 0.9 else None,
              None if rng.random() < 0.1 else float(rng.randint(0, 12))) for i in range(150)]
     df = spark.createDataFrame(rows, "id int, g int, v double")
-    got = rank_by(df, part, "v", descending=True, out="r_desc", buckets=4)
-    got = row_number_by(got, part, "v", ["id"], out="rn", buckets=4)
-    got = rank_by(got, part, "v", descending=False, out="r_asc", buckets=4)
+    got = rank_by(df, part, "v", descending=True, out="r_desc", ids=["id"], buckets=4)
+    got = row_number_by(got, part, "v", ["id"], out="rn", ids=["id"], buckets=4)
+    got = rank_by(got, part, "v", descending=False, out="r_asc", ids=["id"], buckets=4)
     got = got.select("id", "r_desc", tile_of("rn", "rn_n", 4).alias("tile"),
                      percent_rank_of("r_asc", "r_asc_n").alias("pr"))
     w = Window.partitionBy(*part) if part else Window

@@ -27,14 +27,14 @@ from pyspark.sql import functions as F
 from tripyard.functions.columns import broadcast_if_small
 
 
-def _join_cond(left: DataFrame, right: DataFrame, cols: list[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+def attach(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``cols`` treating NULL keys as equal; keep the left columns plus the right's others.
 
-
-def _attach(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``cols`` treating NULL keys as equal; keep the left columns plus the right's others."""
-    extra = [right[c] for c in right.columns if c not in cols]
-    return left.join(right, _join_cond(left, right, cols), how).select(left["*"], *extra)
+    The right side's keys are renamed first, so frames derived from the same
+    input never meet as an ambiguous self-join."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols])
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
 def _positions(units: DataFrame, part: list[str], order: list[str], buckets: int) -> DataFrame:
@@ -51,7 +51,7 @@ def _positions(units: DataFrame, part: list[str], order: list[str], buckets: int
         .groupBy(*keys)
         .agg(F.percentile_approx(lead, probs, 10000).alias("_edges"))
     )
-    with_edges = _attach(units, edges, keys, "left")
+    with_edges = attach(units, edges, keys, "left")
     bucket = F.when(F.col(lead).isNull(), F.lit(buckets)).otherwise(
         F.coalesce(F.size(F.filter(F.col("_edges"), lambda e: e < F.col(lead))), F.lit(0))
     )
@@ -64,38 +64,49 @@ def _positions(units: DataFrame, part: list[str], order: list[str], buckets: int
     inside = Window.partitionBy(*keys, "_b").orderBy(*[F.col(c).asc_nulls_last() for c in order]) \
         .rowsBetween(Window.unboundedPreceding, -1)
     out = (
-        _attach(b, offsets, keys + ["_b"])
+        attach(b, offsets, keys + ["_b"])
         .withColumn("_before", F.col("_off") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
         .drop("_off", "_b")
     )
     return out.drop("_all") if not part else out
 
 
-def rank_by(df: DataFrame, part: list[str], value: str, descending: bool, out: str,
-            nulls_last: bool = True, buckets: int = 64) -> DataFrame:
-    """``rank()`` of ``value`` within ``part`` (ties share a rank, gaps follow);
-    also adds ``<out>_n``, the partition's row count."""
-    if not nulls_last:
-        raise ValueError("only NULLs-last ordering is supported")
+def rank_table(df: DataFrame, ids: list[str], part: list[str], value: str, descending: bool, out: str,
+               buckets: int = 64) -> DataFrame:
+    """``rank()`` of ``value`` within ``part`` (ties share a rank, gaps follow,
+    NULLs last) as a table of ``ids`` + ``out`` + ``<out>_n`` (partition size).
+
+    ``ids`` must identify rows of ``df``; callers join the table back on them.
+    """
     key = F.col(value) if not descending else -F.col(value)
-    units = df.select(*part, key.alias("_sv")).groupBy(*part, "_sv").agg(F.count(F.lit(1)).alias("_c"))
+    keyed = df.select(*dict.fromkeys(ids + part), key.alias("_sv"))
+    units = keyed.groupBy(*part, "_sv").agg(F.count(F.lit(1)).alias("_c"))
     pos = _positions(units, part, ["_sv"], buckets)
     ranked = pos.select(*part, "_sv", (F.col("_before") + 1).cast("int").alias(out), F.col("_n").alias(f"{out}_n"))
-    keyed = df.withColumn("_sv", key)
-    return keyed.join(ranked, _join_cond(keyed, ranked, part + ["_sv"])).select(
-        keyed["*"], ranked[out], ranked[f"{out}_n"]
-    ).drop("_sv")
+    return attach(keyed, ranked, part + ["_sv"]).select(*ids, out, f"{out}_n")
 
 
-def row_number_by(df: DataFrame, part: list[str], value: str, tie: list[str], out: str,
-                  buckets: int = 64) -> DataFrame:
+def row_number_table(df: DataFrame, ids: list[str], part: list[str], value: str, tie: list[str], out: str,
+                     buckets: int = 64) -> DataFrame:
     """``row_number()`` ordering by ``value`` ascending (NULLs last) then by the
-    ``tie`` columns, which must make rows unique within a partition; also
-    adds ``<out>_n``."""
-    units = df.select(*part, value, *tie).withColumn("_c", F.lit(1).cast("long"))
+    ``tie`` columns (which must make rows unique within a partition), as a table
+    of ``ids`` + ``out`` + ``<out>_n``."""
+    cols = list(dict.fromkeys(ids + part + [value] + tie))
+    units = df.select(*cols).withColumn("_c", F.lit(1).cast("long"))
     pos = _positions(units, part, [value, *tie], buckets)
-    numbered = pos.select(*part, *tie, (F.col("_before") + 1).alias(out), F.col("_n").alias(f"{out}_n"))
-    return df.join(numbered, _join_cond(df, numbered, part + tie)).select(df["*"], numbered[out], numbered[f"{out}_n"])
+    return pos.select(*ids, (F.col("_before") + 1).alias(out), F.col("_n").alias(f"{out}_n"))
+
+
+def rank_by(df: DataFrame, part: list[str], value: str, descending: bool, out: str, ids: list[str],
+            buckets: int = 64) -> DataFrame:
+    """``df`` with ``out`` (rank, see ``rank_table``) and ``<out>_n`` added."""
+    return attach(df, rank_table(df, ids, part, value, descending, out, buckets), ids)
+
+
+def row_number_by(df: DataFrame, part: list[str], value: str, tie: list[str], out: str, ids: list[str],
+                  buckets: int = 64) -> DataFrame:
+    """``df`` with ``out`` (row number, see ``row_number_table``) and ``<out>_n`` added."""
+    return attach(df, row_number_table(df, ids, part, value, tie, out, buckets), ids)
 
 
 def tile_of(row_number: str, n: str, tiles: int) -> F.Column:

@@ -20,7 +20,7 @@ from tripyard.functions.columns import (
     safe_ratio,
     week_start_monday,
 )
-from tripyard.operators.ranking import percent_rank_of, rank_by, row_number_by, tile_of
+from tripyard.operators.ranking import attach, percent_rank_of, rank_table, row_number_table, tile_of
 from tripyard.plans.dims import make_model
 from tripyard.session import checkpointed
 from tripyard.settings import DEFAULT_RULES, Rules
@@ -290,13 +290,19 @@ def _ranked(df: DataFrame, part: list[str], id_col: str) -> DataFrame:
     Computed with the distributed rank operators, so neither the fleet-wide
     ranking nor a large garage or month is sorted in a single task."""
     rph = "revenue_per_online_hour"
+    ids = part + [id_col]
     # The input is already at ranking grain; cutting its lineage keeps the
-    # rank joins from repeating the upstream plan.
-    r = checkpointed(df)
-    r = rank_by(r, part, rph, descending=True, out="fleet_rank")
-    r = rank_by(r, part + ["garage_id"], rph, descending=True, out="garage_rank")
-    r = row_number_by(r, part, rph, [id_col], out="_qrn")
-    r = rank_by(r, part, "occupancy_rate", descending=False, out="_occ_rank")
+    # rank tables from repeating the upstream plan.
+    base = checkpointed(df)
+    tables = [
+        rank_table(base, ids, part, rph, True, "fleet_rank"),
+        rank_table(base, ids, part + ["garage_id"], rph, True, "garage_rank"),
+        row_number_table(base, ids, part, rph, [id_col], "_qrn"),
+        rank_table(base, ids, part, "occupancy_rate", False, "_occ_rank"),
+    ]
+    r = base
+    for t in tables:
+        r = attach(r, t, ids)
     return (
         r.withColumn("revenue_quartile", tile_of("_qrn", "_qrn_n", 4))
         .withColumn("occupancy_percentile", percent_rank_of("_occ_rank", "_occ_rank_n"))
