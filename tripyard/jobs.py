@@ -496,3 +496,9 @@ def fleet_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.hash_sample(
         eligible, "trip_key", r.fleet_sample_salt, r.fleet_sample_pct, r.fleet_sample_buckets
     ).select("trip_key", "hash_value", "bucket")
+
+
+def vehicle_downtime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle-days under maintenance, overlapping ranges counted once."""
+    w = warehouse(spark, data_dir)
+    return fleet.vehicle_downtime_daily(w.source("maintenance_events"), w.source("vehicles"))

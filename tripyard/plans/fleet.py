@@ -333,3 +333,22 @@ def derive_status_events(staged_shifts: DataFrame, assignments: DataFrame, trips
         F.col("e.code").alias("status_code"),
         F.col("e.zone").cast("int").alias("zone_id"),
     )
+
+
+def vehicle_downtime_daily(maintenance: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """One row per vehicle and calendar day under maintenance.
+
+    Each downtime range [started_date, started_date + down_days) is expanded
+    to its days (at most the longest repair, so the expansion is bounded per
+    event) and grouped by vehicle and day, so overlapping ranges count a day
+    once and downtime is placed in the month it actually falls in.
+    """
+    days = maintenance.where(F.col("down_days") > 0).select(
+        "vehicle_id", "maintenance_id",
+        F.explode(F.sequence(F.col("started_date"), F.date_add(F.col("started_date"), F.col("down_days") - 1))).alias("down_date"),
+    )
+    per_day = days.groupBy("vehicle_id", "down_date").agg(F.count(F.lit(1)).alias("covering_events"))
+    v = vehicles.select(F.col("vehicle_id").alias("_vid"), "garage_id")
+    return per_day.join(v, F.col("vehicle_id") == F.col("_vid"), "left").select(
+        "vehicle_id", "garage_id", "down_date", F.trunc("down_date", "month").alias("month_start_date"), "covering_events",
+    )

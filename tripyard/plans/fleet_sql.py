@@ -381,3 +381,13 @@ SELECT h.month_start_date, h.location_id, i.zone_name, i.borough_name, i.is_airp
     h.available_hours, h.break_hours, h.total_hours - h.on_trip_hours - h.available_hours - h.break_hours AS other_hours,
     i.distinct_drivers, i.distinct_vehicles, h.on_trip_hours / nullif(h.total_hours, 0) AS zone_utilization_rate
 FROM hours h JOIN ids i ON h.month_start_date = i.month_start_date AND h.location_id = i.location_id"""
+
+VEHICLE_DOWNTIME_DAILY_SQL = """WITH days AS (
+    SELECT vehicle_id, CAST(unnest(generate_series(started_date, started_date + CAST(down_days - 1 AS INTEGER),
+        INTERVAL 1 DAY)) AS DATE) AS down_date
+    FROM maintenance_events WHERE down_days > 0
+)
+SELECT d.vehicle_id, v.garage_id, d.down_date, CAST(date_trunc('month', d.down_date) AS DATE) AS month_start_date,
+    count(*) AS covering_events
+FROM days d LEFT JOIN vehicles v ON d.vehicle_id = v.vehicle_id
+GROUP BY d.vehicle_id, v.garage_id, d.down_date"""

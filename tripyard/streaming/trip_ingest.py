@@ -7,11 +7,17 @@ table itself is the record of emitted keys, and the stream's checkpoint holds
 the file offsets, so a restart resumes after the last committed file; a batch
 replayed after a failure finds its keys already present and appends nothing.
 No watermark is used, so no late row is ever dropped.
+
+The target is stored by pickup month.  A repeated trip has the same pickup
+(the pickup second is part of its key), so a batch is checked only against
+the months it contains - a monthly file and its stragglers - instead of the
+whole history of emitted keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripyard.plans import trips
 from tripyard.sources.schemas import SOURCE_SCHEMAS
@@ -45,11 +51,15 @@ def ingest_trip_files(spark: SparkSession, landing_dir: str, feed: str, target_d
     )
 
     def append_new_keys(batch: DataFrame, batch_id: int) -> None:
-        fresh = conform_batch(batch, feed)
-        if _path_exists(spark, target_dir):
-            seen = spark.read.parquet(target_dir).select("trip_key")
-            fresh = fresh.join(seen, "trip_key", "left_anti")
-        fresh.write.mode("append").parquet(target_dir)
+        fresh = conform_batch(batch, feed).withColumn("pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
+        fresh.persist()
+        months = [r[0] for r in fresh.select("pickup_month").distinct().collect()]
+        if months:
+            if _path_exists(spark, target_dir):
+                seen = spark.read.parquet(target_dir).where(F.col("pickup_month").isin(*months)).select("trip_key")
+                fresh = fresh.join(seen, "trip_key", "left_anti")
+            fresh.write.mode("append").partitionBy("pickup_month").parquet(target_dir)
+        fresh.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(append_new_keys)
