@@ -121,6 +121,29 @@ def zone_segments(dim: DataFrame) -> DataFrame:
     return first_per_key(covering, ["location_id", "seg_start"], ["valid_from_date"], largest=True)
 
 
+def zone_lookup(segments: DataFrame, dim: DataFrame, attrs: DataFrame) -> DataFrame:
+    """One row per location: its current-version verdict and, as an array,
+    the non-overlapping segments of its history with the version in force on
+    each (zone key, borough and name of that version).
+
+    A trip joins this once per role on the location alone (a broadcast
+    equi-join, at most one match) and picks its segment from the array, so
+    the as-of resolution and the current-zone verdict cost one lookup and
+    never multiply rows.  The table is bounded by the zone master's size.
+    """
+    versions = dim.select(
+        F.col("zone_key").alias("_vk"), F.col("borough_name").alias("_vb"), F.col("zone_name").alias("_vn"),
+    )
+    segs = segments.join(versions, F.col("zone_key") == F.col("_vk")).groupBy("location_id").agg(
+        F.collect_list(F.struct(
+            F.col("seg_start"), F.col("seg_end"), F.col("zone_key"),
+            F.col("_vb").alias("borough_name"), F.col("_vn").alias("zone_name"),
+        )).alias("segments")
+    )
+    flags = attrs.select("location_id", "is_unresolved_zone")
+    return segs.join(flags, "location_id", "full")
+
+
 def dim_date(pickups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Calendar over the trip span: from the earliest to the latest pickup date
     (pickups dated inside the configured calendar span only), one row per day."""

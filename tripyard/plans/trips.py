@@ -189,36 +189,60 @@ def fare_components(trips: DataFrame, payment_methods: DataFrame, rules: Rules =
     return out
 
 
-def quality_flags(trips: DataFrame, zone_attrs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def attach_zones(trips: DataFrame, lookup: DataFrame, date_col: str = "pickup_date") -> DataFrame:
+    """Resolve both zone roles in one broadcast lookup each (see ``dims.zone_lookup``).
+
+    Adds the current-version verdicts ``is_unresolved_pickup_zone`` and
+    ``is_unresolved_dropoff_zone`` (NULL when the zone has no current
+    version), and from the version in force on ``date_col`` (both roles use
+    the pickup date): ``pickup_zone_key``, ``pickup_zone_location_id``,
+    ``pickup_borough``, ``pickup_zone_name``, ``dropoff_zone_key``,
+    ``dropoff_zone_location_id`` and ``dropoff_borough`` - NULL when no
+    version is in force.  The row count never changes.
+    """
+    lk = broadcast_if_small(lookup)
+    d = F.col(date_col)
+    out = trips
+    for role, loc in (("pickup", "pickup_location_id"), ("dropoff", "dropoff_location_id")):
+        side = lk.select(
+            F.col("location_id").alias(f"_{role}_loc"),
+            F.col("is_unresolved_zone").alias(f"is_unresolved_{role}_zone"),
+            F.col("segments").alias(f"_{role}_segs"),
+        )
+        out = out.join(side, F.col(loc) == F.col(f"_{role}_loc"), "left")
+        seg = F.try_element_at(
+            F.filter(F.col(f"_{role}_segs"), lambda s: (s["seg_start"] <= d) & (d < s["seg_end"])), F.lit(1)
+        )
+        out = out.withColumn(f"_{role}_seg", seg)
+        out = out.withColumns({
+            f"{role}_zone_key": F.col(f"_{role}_seg.zone_key"),
+            f"{role}_zone_location_id": F.when(F.col(f"_{role}_seg").isNotNull(), F.col(loc)),
+            f"{role}_borough": F.col(f"_{role}_seg.borough_name"),
+            f"{role}_zone_name": F.col(f"_{role}_seg.zone_name"),
+        }).drop(f"_{role}_loc", f"_{role}_segs", f"_{role}_seg")
+    return out
+
+
+def quality_flags(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Thirteen quality verdicts as columns; no row is removed.
 
-    ``trips`` must carry the staged and enriched columns.  Unresolved zones
-    use the zone's current version (a bounded lookup, broadcast twice).
+    ``trips`` must carry the staged and enriched columns and the zone
+    verdicts added by ``attach_zones``.
     """
-    za = broadcast_if_small(zone_attrs.select("location_id", "is_unresolved_zone"))
-    pu = za.select(F.col("location_id").alias("_pu_loc"), F.col("is_unresolved_zone").alias("is_unresolved_pickup_zone"))
-    do = za.select(F.col("location_id").alias("_do_loc"), F.col("is_unresolved_zone").alias("is_unresolved_dropoff_zone"))
-    t = (
-        trips.join(pu, F.col("pickup_location_id") == F.col("_pu_loc"), "left")
-        .join(do, F.col("dropoff_location_id") == F.col("_do_loc"), "left")
-        .drop("_pu_loc", "_do_loc")
-    )
-    return (
-        t.withColumn("is_billable", F.col("total_amount") > 0)
-        .withColumn("is_refund", F.col("total_amount") < 0)
-        .withColumn("is_zero_distance", F.col("trip_distance") == 0)
-        .withColumn("is_implausibly_short", F.col("trip_seconds") < rules.min_plausible_trip_seconds)
-        .withColumn("is_implausibly_fast", F.coalesce(F.col("avg_mph"), F.lit(0.0)) > rules.max_plausible_mph)
-        .withColumn("is_negative_duration", F.col("trip_seconds") < 0)
-        .withColumn("is_zero_passenger", F.col("passenger_count") == 0)
-        .withColumn("is_missing_passenger_count", F.col("passenger_count").isNull())
-        .withColumn(
-            "is_sparse_vendor_feed",
-            F.col("passenger_count").isNull() & F.col("congestion_surcharge").isNull() & F.col("store_and_fwd_flag").isNull(),
-        )
-        .withColumn("is_undocumented_rate_code", F.col("rate_code_id") == 99)
-        .withColumn("is_missing_airport_fee", F.col("airport_fee_status") == "missing")
-    )
+    return trips.withColumns({
+        "is_billable": F.col("total_amount") > 0,
+        "is_refund": F.col("total_amount") < 0,
+        "is_zero_distance": F.col("trip_distance") == 0,
+        "is_implausibly_short": F.col("trip_seconds") < rules.min_plausible_trip_seconds,
+        "is_implausibly_fast": F.coalesce(F.col("avg_mph"), F.lit(0.0)) > rules.max_plausible_mph,
+        "is_negative_duration": F.col("trip_seconds") < 0,
+        "is_zero_passenger": F.col("passenger_count") == 0,
+        "is_missing_passenger_count": F.col("passenger_count").isNull(),
+        "is_sparse_vendor_feed": F.col("passenger_count").isNull() & F.col("congestion_surcharge").isNull()
+        & F.col("store_and_fwd_flag").isNull(),
+        "is_undocumented_rate_code": F.col("rate_code_id") == 99,
+        "is_missing_airport_fee": F.col("airport_fee_status") == "missing",
+    })
 
 
 QUALITY_FLAG_COLUMNS = [
@@ -246,31 +270,6 @@ def is_clean_trip() -> F.Column:
     )
 
 
-def resolve_as_of(trips: DataFrame, zone_segments: DataFrame, date_col: str = "pickup_date") -> DataFrame:
-    """Add ``pickup_zone_key`` and ``dropoff_zone_key``: the zone version in force on ``date_col``.
-
-    ``zone_segments`` holds non-overlapping date ranges per location, each
-    naming the winning version (see ``dims.zone_segments``), so every trip
-    matches at most one segment per role and the row count never grows.  The
-    segment table is bounded by the zone master's size and is broadcast.
-    """
-    seg = broadcast_if_small(zone_segments.select("location_id", "seg_start", "seg_end", "zone_key"))
-    pu = seg.select(
-        F.col("location_id").alias("_pl"), F.col("seg_start").alias("_ps"),
-        F.col("seg_end").alias("_pe"), F.col("zone_key").alias("pickup_zone_key"),
-    )
-    do = seg.select(
-        F.col("location_id").alias("_dl"), F.col("seg_start").alias("_ds"),
-        F.col("seg_end").alias("_de"), F.col("zone_key").alias("dropoff_zone_key"),
-    )
-    d = F.col(date_col)
-    return (
-        trips.join(pu, (F.col("pickup_location_id") == F.col("_pl")) & (F.col("_ps") <= d) & (d < F.col("_pe")), "left")
-        .join(do, (F.col("dropoff_location_id") == F.col("_dl")) & (F.col("_ds") <= d) & (d < F.col("_de")), "left")
-        .drop("_pl", "_ps", "_pe", "_dl", "_ds", "_de")
-    )
-
-
 def trip_bands(trips: DataFrame) -> DataFrame:
     """Distance, duration and fare band orders; a trip outside any band drops."""
     return (

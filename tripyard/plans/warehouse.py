@@ -93,12 +93,13 @@ class Warehouse:
 
     @cached_property
     def trip_flags(self) -> DataFrame:
-        return trips.quality_flags(self.trip_fares, self.zone_attributes, self.rules)
+        """Trips with fares, both zone roles resolved and the quality verdicts."""
+        return trips.quality_flags(trips.attach_zones(self.trip_fares, self.zone_lookup), self.rules)
 
     @cached_property
     def trips_wide(self) -> DataFrame:
         """Conformed trips with staged, enriched, fare, flag and as-of zone columns."""
-        return trips.resolve_as_of(self.trip_flags, self.zone_segments)
+        return self.trip_flags
 
     @cached_property
     def fleet_attribution(self) -> DataFrame:
@@ -110,41 +111,32 @@ class Warehouse:
 
     def fct_trip_with_zones(self) -> DataFrame:
         """The trip fact with the as-of pickup and dropoff zone versions' attributes."""
-        return self._fct_trip_with_zones
-
-    @cached_property
-    def _fct_trip_with_zones(self) -> DataFrame:
-        z = self.dim_zone
-        pz = z.select(
-            F.col("zone_key").alias("_pzk"), F.col("location_id").alias("pickup_zone_location_id"),
-            F.col("borough_name").alias("pickup_borough"), F.col("zone_name").alias("pickup_zone_name"),
-        )
-        dz = z.select(
-            F.col("zone_key").alias("_dzk"), F.col("location_id").alias("dropoff_zone_location_id"),
-            F.col("borough_name").alias("dropoff_borough"),
-        )
-        return (
-            self.fct_trip.join(broadcast_if_small(pz), F.col("pickup_zone_key") == F.col("_pzk"), "left")
-            .join(broadcast_if_small(dz), F.col("dropoff_zone_key") == F.col("_dzk"), "left")
-            .drop("_pzk", "_dzk")
-        )
+        return self.fct_trip
 
     # -- zones and other dimensions --------------------------------------
+    # The zone tables are bounded by the zone master (a few hundred versions),
+    # whatever the trip volume, so they are kept in memory once per session
+    # rather than rebuilt, with their small shuffles, by every job.  A lost
+    # executor only means recomputing them from their lineage.
     @cached_property
     def dim_zone(self) -> DataFrame:
-        return dims.dim_zone(self.source("zone_versions"), self.rules)
+        return dims.dim_zone(self.source("zone_versions"), self.rules).cache()
 
     @cached_property
     def zone_attributes(self) -> DataFrame:
-        return dims.zone_attributes(self.source("zone_versions"), self.rules)
+        return dims.zone_attributes(self.source("zone_versions"), self.rules).cache()
 
     @cached_property
     def zone_segments(self) -> DataFrame:
-        return dims.zone_segments(self.dim_zone)
+        return dims.zone_segments(self.dim_zone).cache()
+
+    @cached_property
+    def zone_lookup(self) -> DataFrame:
+        return dims.zone_lookup(self.zone_segments, self.dim_zone, self.zone_attributes).cache()
 
     @cached_property
     def current_zones(self) -> DataFrame:
-        return dims.current_zone_versions(self.dim_zone)
+        return dims.current_zone_versions(self.dim_zone).cache()
 
     @cached_property
     def dim_driver(self) -> DataFrame:
