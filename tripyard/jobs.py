@@ -269,11 +269,11 @@ def status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shift_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).shift_occupancy
+    return warehouse(spark, data_dir).shift_occupancy.select(*fleet.OCCUPANCY_COLUMNS)
 
 
 def shift_economics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).shift_economics
+    return warehouse(spark, data_dir).shift_economics.select(*fleet.ECONOMICS_COLUMNS)
 
 
 def fct_shift(spark: SparkSession, data_dir: str) -> DataFrame:

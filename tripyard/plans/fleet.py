@@ -122,16 +122,32 @@ def shift_occupancy(shifts: DataFrame, intervals: DataFrame) -> DataFrame:
         safe_ratio(av, online).alias("idle_rate"),
         "event_count",
         F.coalesce(F.col("_neg"), _zero()).alias("negative_interval_count"),
+        # Carried for the shift fact, so it needs no second join to the shifts.
+        "is_unclosed_shift", "odometer_miles",
     )
 
 
+OCCUPANCY_COLUMNS = [
+    "shift_id", "driver_id", "vehicle_id", "shift_date", "online_seconds", "on_trip_seconds", "available_seconds",
+    "break_seconds", "dispatch_seconds", "unaccounted_seconds", "occupancy_rate", "idle_rate", "event_count",
+    "negative_interval_count",
+]
+ECONOMICS_COLUMNS = [
+    "shift_id", "trip_count", "gross_revenue", "fare_revenue", "tip_revenue", "airport_fee_collected",
+    "surcharge_collected", "recognised_revenue", "paid_miles", "paid_seconds", "lease_type", "shift_cost",
+    "shift_margin", "revenue_per_online_hour", "revenue_per_paid_mile",
+]
+
+
 def shift_economics(occupancy: DataFrame, assignments: DataFrame, trip_fares: DataFrame,
                     drivers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Money per shift from its assigned trips, charged the driver's lease.
 
-    Trips are summed per shift before joining to the shifts, so the join sees
-    one row per shift; the lease terms come from the driver dimension (one
-    lease per driver)."""
+    Returns the shift ledger: the occupancy columns followed by the money
+    columns (``ECONOMICS_COLUMNS``) and the driver's home garage.  Trips are
+    summed per shift before joining to the shifts, so the join sees one row
+    per shift; lease terms and garage come from one broadcast of the driver
+    dimension (one lease per driver)."""
     t = trip_fares.select(
         F.col("trip_key").alias("_tk"), "total_amount", "fare_amount", "tip_amount", "airport_fee_filled",
         "total_surcharges", "counts_as_revenue", "trip_distance", "trip_seconds",
@@ -153,7 +169,7 @@ def shift_economics(occupancy: DataFrame, assignments: DataFrame, trip_fares: Da
         )
     )
     lease = broadcast_if_small(drivers.select(
-        F.col("driver_id").alias("_did"), "lease_type", "lease_rate", "revenue_share_pct"
+        F.col("driver_id").alias("_did"), "lease_type", "lease_rate", "revenue_share_pct", "garage_id",
     ))
     j = (
         occupancy.join(per_shift, F.col("shift_id") == F.col("_sid"), "left")
@@ -167,7 +183,7 @@ def shift_economics(occupancy: DataFrame, assignments: DataFrame, trip_fares: Da
         .when(F.col("lease_type") == "owner_operator", gross * F.col("revenue_share_pct").cast("double"))
     )
     return j.select(
-        "shift_id",
+        *[c for c in occupancy.columns],
         F.coalesce(F.col("_trips"), _zero()).alias("trip_count"),
         gross.alias("gross_revenue"),
         z("_fare").alias("fare_revenue"),
@@ -182,19 +198,13 @@ def shift_economics(occupancy: DataFrame, assignments: DataFrame, trip_fares: Da
         (gross - cost).alias("shift_margin"),
         F.try_divide(gross, F.col("online_seconds") / F.lit(3600.0)).alias("revenue_per_online_hour"),
         F.try_divide(gross, z("_miles")).alias("revenue_per_paid_mile"),
+        "garage_id",
     )
 
 
-def fct_shift(occupancy: DataFrame, economics: DataFrame, staged_shifts: DataFrame, drivers: DataFrame) -> DataFrame:
-    e = economics.withColumnRenamed("shift_id", "_eid")
-    s = staged_shifts.select(F.col("shift_id").alias("_ssid"), "is_unclosed_shift", "odometer_miles")
-    d = broadcast_if_small(drivers.select(F.col("driver_id").alias("_did"), F.col("garage_id")))
-    j = (
-        occupancy.join(e, F.col("shift_id") == F.col("_eid"))
-        .join(s, F.col("shift_id") == F.col("_ssid"))
-        .join(d, F.col("driver_id") == F.col("_did"), "left")
-    )
-    return j.select(
+def fct_shift(ledger: DataFrame) -> DataFrame:
+    """The shift fact, selected from the shift ledger (one row per shift)."""
+    return ledger.select(
         "shift_id", date_key("shift_date").alias("shift_date_key"), "shift_date", "driver_id", "vehicle_id", "garage_id",
         "is_unclosed_shift", "online_seconds", "on_trip_seconds", "available_seconds", "break_seconds",
         "trip_count", "gross_revenue", "tip_revenue", "airport_fee_collected", "shift_cost", "shift_margin",

@@ -187,7 +187,7 @@ class Warehouse:
 
     @cached_property
     def fct_shift(self) -> DataFrame:
-        return fleet.fct_shift(self.shift_occupancy, self.shift_economics, self.staged_shifts, self.dim_driver)
+        return fleet.fct_shift(self.shift_economics)
 
     @cached_property
     def fct_status_interval(self) -> DataFrame:
