@@ -141,8 +141,13 @@ def check_forbidden_rows(w: Warehouse) -> DataFrame:
     return e.where((F.col("service_type") == "green") & F.col("airport_fee").isNotNull()).select("trip_key", "airport_fee")
 
 
-def _column_tests(w: Warehouse) -> list[tuple[str, DataFrame]]:
-    """Declared not-null and unique tests on the built models: (name, violating rows)."""
+def _column_tests(w: Warehouse) -> tuple[list[tuple[str, DataFrame]], list[DataFrame]]:
+    """Declared unique and not-null tests on the built models.
+
+    Returns the unique tests as (name, violating rows) and, per model, one
+    frame of (test_name, failing_rows) rows covering all its not-null columns:
+    the NULLs of every column are counted in a single aggregation, so each
+    model is scanned once for its not-null tests rather than once per column."""
     models = {
         "conform_trips": (w.conformed_trips, "trip_key", ["trip_key", "service_type", "pickup_datetime"]),
         "fct_trip": (w.fct_trip, "trip_key", ["trip_key", "pickup_date_key", "daypart_code"]),
@@ -152,12 +157,12 @@ def _column_tests(w: Warehouse) -> list[tuple[str, DataFrame]]:
         "dim_driver": (w.dim_driver, "driver_id", ["driver_id"]),
         "dim_vehicle": (w.dim_vehicle, "vehicle_id", ["vehicle_id"]),
     }
-    tests = []
+    unique_tests, null_counts = [], []
     for name, (df, key, not_null) in models.items():
-        tests.append((f"unique_{name}_{key}", checks.duplicate_values(df, key)))
-        for c in not_null:
-            tests.append((f"not_null_{name}_{c}", df.where(F.col(c).isNull()).select(F.lit(1).alias("x"))))
-    return tests
+        unique_tests.append((f"unique_{name}_{key}", checks.duplicate_values(df, key)))
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"not_null_{name}_{c}") for c in not_null])
+        null_counts.append(counts.unpivot([], counts.columns, "test_name", "failing_rows"))
+    return unique_tests, null_counts
 
 
 def run_data_tests(w: Warehouse) -> DataFrame:
@@ -176,13 +181,21 @@ def run_data_tests(w: Warehouse) -> DataFrame:
         ("check_ratio", check_ratio(w)),
         ("check_time_budget", check_time_budget(w)),
         ("check_forbidden_rows", check_forbidden_rows(w)),
-    ] + _column_tests(w)
+    ]
+    unique_tests, null_counts = _column_tests(w)
+    row_tests += unique_tests
     frames = [
         df.agg(F.count(F.lit(1)).alias("failing_rows")).select(
             F.lit(name).alias("test_name"), F.lit("rows").alias("test_kind"), "failing_rows",
             F.when(F.col("failing_rows") == 0, "pass").otherwise("fail").alias("status"),
         )
         for name, df in row_tests
+    ] + [
+        counts.select(
+            "test_name", F.lit("rows").alias("test_kind"), "failing_rows",
+            F.when(F.col("failing_rows") == 0, "pass").otherwise("fail").alias("status"),
+        )
+        for counts in null_counts
     ]
     fresh = check_freshness(w).agg(
         F.count_if(F.col("status") == "error").alias("failing_rows"), F.max(F.col("status") == "warn").alias("_warn"),
