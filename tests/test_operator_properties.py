@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripyard.operators.dedup import first_per_key
-from tripyard.operators.sequences import contained_in, drop_overlaps, sessionize
+from tripyard.operators.sequences import contained_in, drop_overlaps, sessionize, with_next
 from tripyard.operators.stats import exact_median, top_k_per_group
 
 SEEDS = [1, 2, 3]
@@ -126,6 +126,23 @@ def test_drop_overlaps_and_sessions_match_whole_history_order(spark, partitions,
     assert sessions == want
 
 
+@pytest.mark.parametrize("seed", SEEDS)
+def test_next_row_matches_whole_history_order(spark, partitions, seed):
+    rng = random.Random(seed)
+    # Some starts are NULL: they sort first and share one NULL bucket.
+    rows = [(v, k, None if rng.random() < 0.08 else s, e) for v, k, s, e in _random_trips(rng, 250)]
+    df = spark.createDataFrame(rows, "vehicle_id long, trip_key string, s timestamp_ntz, e timestamp_ntz") \
+        .withColumn("day", F.to_date("s"))
+    got = {r.trip_key: (r.next_s, r.next_e) for r in
+           with_next(df, "vehicle_id", "day", ["s", "trip_key"], ["s", "e"]).collect()}
+    want = {}
+    for v in {r[0] for r in rows}:
+        seq = sorted([r for r in rows if r[0] == v], key=lambda r: (nulls_first(r[2]), r[1]))
+        for i, r in enumerate(seq):
+            want[r[1]] = (seq[i + 1][2], seq[i + 1][3]) if i + 1 < len(seq) else (None, None)
+    assert got == want
+
+
 @pytest.mark.parametrize("seed", SEEDS)
 def test_containment_join_matches_pairwise_check(spark, partitions, seed):
     rng = random.Random(seed)

@@ -39,6 +39,30 @@ def with_previous(df: DataFrame, key: str, bucket: str, order: list[str], cols:
     return joined.drop("_ck", "_cb", *[f"_carry_{c}" for c in cols])
 
 
+def with_next(df: DataFrame, key: str, bucket: str, order: list[str], cols: list[str]) -> DataFrame:
+    """Add ``next_<c>`` for each column in ``cols``: the value on the row
+    immediately after this one in ``key`` ordered by ``order``.
+
+    The mirror of ``with_previous``: the last row of a bucket takes its next
+    values from the first row of the key's following non-empty bucket.
+    ``bucket`` must never decrease along ``order`` within a key; a NULL
+    bucket sorts first, like NULLs in ``order``.  The last row of a key has
+    NULL next values.
+    """
+    first = first_per_key(df.select(key, bucket, *order, *cols), [key, bucket], order)
+    per_key = Window.partitionBy(key).orderBy(bucket)
+    carried = first.select(
+        F.col(key).alias("_ck"), F.col(bucket).alias("_cb"),
+        *[F.lead(c).over(per_key).alias(f"_carry_{c}") for c in cols],
+    )
+    in_bucket = Window.partitionBy(key, bucket).orderBy(*order)
+    joined = df.join(carried, (F.col(key) == F.col("_ck")) & F.col(bucket).eqNullSafe(F.col("_cb")), "left")
+    last = F.lead(F.lit(1)).over(in_bucket).isNull()
+    for c in cols:
+        joined = joined.withColumn(f"next_{c}", F.when(last, F.col(f"_carry_{c}")).otherwise(F.lead(c).over(in_bucket)))
+    return joined.drop("_ck", "_cb", *[f"_carry_{c}" for c in cols])
+
+
 def drop_overlaps(df: DataFrame, key: str, bucket: str, order: list[str], start: str, end: str) -> DataFrame:
     """Drop a row that starts strictly before the immediately preceding row
     (dropped or not) ends.  Touching rows and each key's first row stay."""

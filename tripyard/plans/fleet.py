@@ -15,7 +15,7 @@ from tripyard.functions.columns import (
     safe_ratio,
     seconds_between,
 )
-from tripyard.operators.sequences import contained_in, drop_overlaps, sessionize
+from tripyard.operators.sequences import contained_in, drop_overlaps, sessionize, with_next
 from tripyard.settings import DEFAULT_RULES, Rules
 
 def _zero() -> F.Column:
@@ -68,16 +68,19 @@ def stage_vehicles(vehicles: DataFrame) -> DataFrame:
 def status_intervals(events: DataFrame, shifts: DataFrame) -> DataFrame:
     """Each event lasts until the shift's next event by (event_ts, event_id);
     the last one until the shift's effective end.  Arrival order is ignored.
-    Events of unknown shifts drop.  The window is per shift, whose events are
-    bounded by a shift's length."""
+    Events of unknown shifts drop.  The next event is found per (shift, event
+    hour), with an hour's last event taking the first event of the shift's
+    next busy hour, so a shift flooded with events is still spread over many
+    tasks."""
     s = shifts.select(F.col("shift_id").alias("_sid"), "effective_end_ts")
-    e = events.join(s, F.col("shift_id") == F.col("_sid")).drop("_sid")
-    w = Window.partitionBy("shift_id").orderBy("event_ts", "event_id")
-    nxt = F.lead("event_ts").over(w)
+    e = (
+        events.join(s, F.col("shift_id") == F.col("_sid")).drop("_sid")
+        .withColumn("_hour", F.date_trunc("hour", "event_ts"))
+    )
+    nxt = with_next(e, "shift_id", "_hour", ["event_ts", "event_id"], ["event_ts"])
     out = (
-        e.withColumn("_next", nxt)
-        .withColumn("interval_end_ts", F.coalesce(F.col("_next"), F.col("effective_end_ts")))
-        .withColumn("is_terminal_interval", F.col("_next").isNull())
+        nxt.withColumn("interval_end_ts", F.coalesce(F.col("next_event_ts"), F.col("effective_end_ts")))
+        .withColumn("is_terminal_interval", F.col("next_event_ts").isNull())
         .withColumn("_raw", seconds_between(F.col("event_ts"), F.col("interval_end_ts")))
     )
     return out.select(
