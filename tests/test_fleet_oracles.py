@@ -33,6 +33,7 @@ CASES = {
     "mart_vehicle_utilisation": (jobs.mart_vehicle_utilisation, sql.MART_VEHICLE_UTILISATION_SQL),
     "vehicle_monthly_scorecard": (jobs.vehicle_monthly_scorecard, sql.VEHICLE_MONTHLY_SCORECARD_SQL),
     "agg_zone_occupancy_hourly": (jobs.agg_zone_occupancy_hourly, sql.AGG_ZONE_OCCUPANCY_HOURLY_SQL),
+    "zone_hour_split_occupancy": (jobs.zone_hour_split_occupancy, sql.ZONE_HOUR_SPLIT_OCCUPANCY_SQL),
     "agg_zone_monthly": (jobs.agg_zone_monthly, sql.AGG_ZONE_MONTHLY_SQL),
     "vehicle_downtime_daily": (jobs.vehicle_downtime_daily, sql.VEHICLE_DOWNTIME_DAILY_SQL),
 }

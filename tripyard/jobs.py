@@ -376,6 +376,12 @@ def agg_zone_occupancy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return _zone_hourly(warehouse(spark, data_dir))
 
 
+def zone_hour_split_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone occupancy by clock hour, each status interval split across the hours it spans."""
+    w = warehouse(spark, data_dir)
+    return fleet_reports.zone_hour_split_occupancy(w.status_intervals, w.current_zones)
+
+
 def agg_zone_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
     return fleet_reports.agg_zone_monthly(_zone_hourly(w), w.fct_status_interval, w.current_zones, w.rules)

@@ -18,6 +18,7 @@ from tripyard.functions.columns import (
     in_window,
     month_start,
     safe_ratio,
+    seconds_between,
     week_start_monday,
 )
 from tripyard.operators.ranking import attach, percent_rank_of, rank_table, row_number_table, tile_of
@@ -226,7 +227,49 @@ def zone_hourly_seconds(zone_intervals: DataFrame) -> DataFrame:
 
 def agg_zone_occupancy_hourly(fct_status_interval: DataFrame, current_zones: DataFrame) -> DataFrame:
     """Per zone, date and start hour; an interval counts wholly in its start hour."""
-    h = zone_hourly_seconds(_zone_intervals(fct_status_interval, current_zones))
+    return _hourly_report(zone_hourly_seconds(_zone_intervals(fct_status_interval, current_zones)))
+
+
+def zone_hour_split_occupancy(intervals: DataFrame, current_zones: DataFrame) -> DataFrame:
+    """Per zone, date and clock hour, with each status interval split across
+    the hours it spans: an hour gets only the part of the interval inside it,
+    where the start-hour report puts a long interval wholly in its first hour.
+
+    An interval counts in every hour it has time in; one without time (zero
+    length, negative, or missing an end) counts once, in its start hour.
+    Each piece is measured as the difference of two whole-second offsets from
+    the interval's start, so an interval's pieces add up exactly to its
+    ``interval_seconds`` and zone totals equal the start-hour report's.
+    An interval expands to at most its own length in hours, which its shift
+    bounds; the zones are joined by a size-checked broadcast on location."""
+    z = broadcast_if_small(current_zones.select(
+        F.col("location_id").alias("_zl"), "location_id", "zone_name", "borough_name",
+    ))
+    iv = intervals.join(z, F.col("zone_id") == F.col("_zl")).drop("_zl")
+    start, end = F.col("interval_start_ts"), F.col("interval_end_ts")
+    timed = F.coalesce(F.col("interval_seconds") > 0, F.lit(False))
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    hours = F.when(timed, F.sequence(F.date_trunc("hour", start), F.date_trunc("hour", end), one_hour)) \
+        .otherwise(F.array(F.date_trunc("hour", start)))
+    h = F.col("_h")
+    piece = F.when(
+        timed, seconds_between(start, F.least(end, h + one_hour)) - seconds_between(start, F.greatest(start, h))
+    ).otherwise(F.col("interval_seconds"))
+    pieces = (
+        iv.select("driver_id", "vehicle_id", "status_code", "location_id", "zone_name", "borough_name",
+                  "interval_seconds", start, end, F.explode(hours).alias("_h"))
+        .withColumn("_piece", piece)
+        .where(~timed | (F.col("_piece") > 0))
+        .select(
+            F.to_date(h).alias("interval_date"), F.hour(h).cast("int").alias("interval_hour"),
+            "location_id", "zone_name", "borough_name", "driver_id", "vehicle_id", "status_code",
+            F.col("_piece").alias("interval_seconds"),
+        )
+    )
+    return _hourly_report(zone_hourly_seconds(pieces))
+
+
+def _hourly_report(h: DataFrame) -> DataFrame:
     return h.select(
         "interval_date", "interval_hour", "location_id", daypart_code("interval_hour").alias("daypart_code"),
         "zone_name", "borough_name", "interval_count", "distinct_drivers", "distinct_vehicles",

@@ -382,6 +382,38 @@ SELECT h.month_start_date, h.location_id, i.zone_name, i.borough_name, i.is_airp
     i.distinct_drivers, i.distinct_vehicles, h.on_trip_hours / nullif(h.total_hours, 0) AS zone_utilization_rate
 FROM hours h JOIN ids i ON h.month_start_date = i.month_start_date AND h.location_id = i.location_id"""
 
+# Zone occupancy by clock hour, each status interval split across the hours it spans.
+ZONE_HOUR_SPLIT_OCCUPANCY_SQL = f"""WITH {FLEET_CTE}, zi AS (
+    SELECT i.driver_id, i.vehicle_id, i.status_code, i.interval_start_ts, i.interval_end_ts, i.interval_seconds,
+        c.location_id, c.zone_name, c.borough_name
+    FROM intervals i JOIN cur_zone c ON i.zone_id = c.location_id
+), hours AS (
+    SELECT *, unnest(generate_series(date_trunc('hour', interval_start_ts), date_trunc('hour', interval_end_ts),
+        INTERVAL 1 HOUR)) AS hour_ts
+    FROM zi WHERE interval_seconds > 0
+), split AS (
+    SELECT * EXCLUDE (interval_seconds),
+        date_diff('second', interval_start_ts, least(interval_end_ts, hour_ts + INTERVAL 1 HOUR))
+            - date_diff('second', interval_start_ts, greatest(interval_start_ts, hour_ts)) AS interval_seconds
+    FROM hours
+), pieces AS (
+    SELECT * FROM split WHERE interval_seconds > 0
+    UNION ALL BY NAME
+    SELECT *, date_trunc('hour', interval_start_ts) AS hour_ts
+    FROM zi WHERE NOT coalesce(interval_seconds > 0, false)
+), f AS (
+    SELECT CAST(hour_ts AS DATE) AS interval_date, CAST(hour(hour_ts) AS INTEGER) AS interval_hour, * FROM pieces
+)
+SELECT interval_date, interval_hour, location_id, {_DAYPART.format(h='interval_hour')} AS daypart_code,
+    zone_name, borough_name, count(*) AS interval_count, count(DISTINCT driver_id) AS distinct_drivers,
+    count(DISTINCT vehicle_id) AS distinct_vehicles, sum(interval_seconds) / 3600.0 AS total_hours,
+    sum(interval_seconds) FILTER (WHERE status_code = 'ON_TRIP') / 3600.0 AS on_trip_hours,
+    sum(interval_seconds) FILTER (WHERE status_code = 'AVAILABLE') / 3600.0 AS available_hours,
+    sum(interval_seconds) FILTER (WHERE status_code = 'BREAK') / 3600.0 AS break_hours,
+    sum(interval_seconds) FILTER (WHERE status_code = 'ON_TRIP') / nullif(sum(interval_seconds), 0)
+        AS zone_occupancy_rate
+FROM f GROUP BY ALL"""
+
 VEHICLE_DOWNTIME_DAILY_SQL = """WITH days AS (
     SELECT vehicle_id, CAST(unnest(generate_series(started_date, started_date + CAST(down_days - 1 AS INTEGER),
         INTERVAL 1 DAY)) AS DATE) AS down_date
