@@ -9,6 +9,7 @@ from tripyard.llm.fingerprints import fingerprint_texts, likeness, with_next_tex
 from tripyard.llm.licenses import scan_licenses
 from tripyard.llm.near_copies import near_copy_groups
 from tripyard.llm.packing import pack_documents
+from tripyard.llm.repeats import remove_repeats
 from tripyard.llm.sharding import shuffle_into_shards
 from tripyard.llm.token_files import token_digests, write_tokens
 from tripyard.llm.toxicity import learn_toxicity, score_toxicity
@@ -90,3 +91,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_copy_groups(documents(spark, data_dir), percent=90, shingle=3)
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps once passages of 50 words that an earlier document has are removed."""
+    left = remove_repeats(documents(spark, data_dir).select("doc_id", "text"), window=50)
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " ").cast("binary"), 256).alias("kept_sha256"))
