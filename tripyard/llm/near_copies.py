@@ -203,3 +203,15 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Da
     ids = named.join(smallest, "component").select("set_id", "component_id")
     return members.join(ids, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+
+
+def keep_one_per_group(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
+    """``docs`` with only the smallest ``doc_id`` of each group of near copies (see ``near_copy_groups``).
+
+    Rows without a ``doc_id`` or without words stay, as they link with nothing.  Of rows that repeat both id and text one
+    stays.  All columns are kept.
+    """
+    groups = near_copy_groups(docs, percent, shingle)
+    leaving = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_leaving")).distinct()
+    left = docs.join(leaving, docs["doc_id"] == leaving["_leaving"], "left_anti")
+    return left.withColumn("_text_id", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_id"]).drop("_text_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.llm.decontamination import find_benchmark_items
 from tripyard.llm.fingerprints import fingerprint_texts, likeness, with_next_text, within_radius
 from tripyard.llm.licenses import scan_licenses
 from tripyard.llm.near_copies import near_copy_groups
@@ -98,3 +99,8 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     left = remove_repeats(documents(spark, data_dir).select("doc_id", "text"), window=50)
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " ").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that stands in a document, word for word or reworded."""
+    return find_benchmark_items(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -12,6 +12,7 @@ import pyarrow as pa
 CHUNK_BYTES = 1 << 20
 
 _SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
+_NOT_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -48,10 +49,10 @@ class Words(NamedTuple):
     first: np.ndarray  # the number of each text's first word, and the number of words at the end
 
 
-def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
+def hashed_words(texts: pa.Array, lower: bool = False, bare: bool = False) -> Iterator[Words]:
     """The words (runs of anything but ASCII white space) of whole texts, in chunks; a null text has none.
 
-    With ``lower``, the letters A to Z count as lower case.
+    With ``lower``, the letters A to Z count as lower case.  With ``bare``, all ASCII but letters and digits separates words.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
@@ -63,7 +64,7 @@ def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         to = max(at + 1, int(np.searchsorted(edges, edges[at] + CHUNK_BYTES, "right")) - 1)
         to = min(to, len(texts))
         part, inner = data[edges[at]:edges[to]], edges[at:to + 1] - edges[at]
-        letter = ~_SPACE[part]
+        letter = ~(_NOT_WORD if bare else _SPACE)[part]
         before = np.concatenate(([False], letter[:-1])) if len(part) else letter
         before[inner[:-1][inner[:-1] < len(part)]] = False
         starts = np.flatnonzero(letter & ~before)
