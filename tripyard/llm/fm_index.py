@@ -30,14 +30,13 @@ class FmIndex:
     def __init__(self, symbols: np.ndarray, owners: np.ndarray, depth: int):
         n = len(symbols)
         # Suffixes are ordered by at least depth + 1 symbols, doubling the length that ranks stand for.
-        rank, length, known = symbols.astype(np.int64), 1, {}
+        rank, length = symbols.astype(np.int64), 1
         while length <= depth:
-            known[length] = rank
+            half, short = length, rank
             rank = np.unique(self._joined(rank, rank, length, n), return_inverse=True)[1]
             length *= 2
         suffixes = np.argsort(rank, kind="stable")
-        half = max(known)
-        exact = self._joined(known[half], known[half], depth - half, n)[suffixes]
+        exact = self._joined(short, short, depth - half, n)[suffixes]
         starts = np.flatnonzero(np.concatenate(([True], exact[1:] != exact[:-1])))
         self.run = np.cumsum(np.concatenate(([0], exact[1:] != exact[:-1])))
         self.run_start = starts

@@ -1,8 +1,8 @@
 """Removes passages that an earlier document already has, word for word.
 
-A passage is a window of so many consecutive words.  Each window has an anchor, the smallest hash of the short word runs
-in it; equal windows have equal anchors wherever they stand.  Neighbouring windows with one anchor form a stretch of
-text.  Most stretches are settled by their hashes: their anchor stands in one document only, or an earlier document
+A passage is a window of so many consecutive words.  Each window has an anchor, the short word run
+in it with the smallest hash; equal windows have equal anchors wherever they stand.  Neighbouring windows around one
+anchor form a stretch of text, less than twice a window long.  Most stretches are settled by their hashes: their anchor stands in one document only, or an earlier document
 has the very same stretch.  Stretches that share an anchor but differ, as at the edges of a copied passage, are gathered
 into shards by anchor.  Each shard builds an FM-index of its stretches and streams them against it, which finds for each
 window the first document that has it.
@@ -22,19 +22,20 @@ from tripyard.llm.fm_index import FmIndex
 from tripyard.llm.words import hashed_words, mix, range_hashes
 
 ANCHOR_WORDS = 8
-SHARD_WORDS = 1 << 19  # words of whole anchors that one index holds
+SHARD_WORDS = 1 << 18  # words of whole anchors that one index holds
 
 _STRETCHES = "doc_id long, text_id long, anchor long, stretch long, start int, windows int"
 
 
 def _smallest_in_range(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of each ``width`` neighbouring values."""
-    span = 1
+    """The position of the smallest, and first of equal, value among each ``width`` neighbours."""
+    at, span = np.arange(len(values), dtype=np.int32), 1
+    better = lambda a, b: np.where(values[a] <= values[b], a, b)
     while 2 * span <= width:
-        values = np.minimum(values[:-span], values[span:])
+        at = better(at[:-span], at[span:])
         span *= 2
     rest = width - span
-    return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
+    return better(at[:len(at) - rest], at[rest:]) if rest else at
 
 
 def _stretches(window: int):
@@ -48,7 +49,8 @@ def _stretches(window: int):
                 if len(h) < window:
                     continue
                 at = np.arange(len(h) - gram + 1)
-                anchors = _smallest_in_range(range_hashes(h, at, at + gram), window - gram + 1)
+                grams = range_hashes(h, at, at + gram)
+                anchors = _smallest_in_range(grams, window - gram + 1)
                 row = np.repeat(np.arange(len(first) - 1), np.diff(first))[:len(anchors)]
                 inside = np.arange(len(anchors)) + window <= first[row + 1]
                 new = np.concatenate(([True], (anchors[1:] != anchors[:-1]) | (row[1:] != row[:-1])))
@@ -58,7 +60,7 @@ def _stretches(window: int):
                 stretch = range_hashes(h, begin, end + window - 1)
                 rows = row[begin] + part.rows.start
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(docs[rows]), pa.array(ids[rows]), pa.array(anchors[begin].view(np.int64)), pa.array(stretch.view(np.int64)),
+                    pa.array(docs[rows]), pa.array(ids[rows]), pa.array(grams[anchors[begin]].view(np.int64)), pa.array(stretch.view(np.int64)),
                     pa.array((begin - first[row[begin]]).astype(np.int32)), pa.array((end - begin).astype(np.int32)),
                 ], names=["doc_id", "text_id", "anchor", "stretch", "start", "windows"])
 
