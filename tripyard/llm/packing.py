@@ -73,7 +73,7 @@ def _cut(n: int, capacity: int, grain: int) -> list[tuple[int, int]]:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 1,
-                   grain: int = 64, batch: int = 512) -> DataFrame:
+                   grain: int = 64, batch: int = 256) -> DataFrame:
     """The pieces of all ``docs`` (``doc_id``, ``text``), each with its ids and its place in a sequence.
 
     Every id of every document lies in exactly one piece.  ``offset`` is gapless from 0 within a ``sequence_id``; a

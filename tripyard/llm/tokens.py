@@ -19,6 +19,7 @@ MAX_KNOWN_WORDS = 500_000
 def tokenizer_path(path: str | None = None, name: str = WORD_TOKENIZER) -> str:
     """``path``, or the file ``name`` in the folder that ``TOKENIZER_DIR`` names."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
+_ODD_SPACE = regex.compile(r"[^\S ]|[\x1c-\x1f]")
 
 
 class TextEncoder:
@@ -37,28 +38,28 @@ class TextEncoder:
         first = (rules.get("pretokenizers") or [rules])[0]
         pattern = (first.get("pattern") or {}).get("Regex", "")
         by_word = first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert")
-        self.piece = regex.compile(pattern) if by_word and "(?" not in pattern else None
+        # Letters must stand together under the pattern, as words of letters alone are not split.
+        whole = by_word and "(?" not in pattern and regex.findall(pattern, "stare") == ["stare"]
+        self.piece = regex.compile(pattern) if whole else None
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {"": b""}
         self.pieces: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        plain = []
-        for w in words:
+    def _learn(self, plain: list[str]) -> None:
+        joined = " ".join(plain)
+        if _ODD_SPACE.search(joined) or any(s in joined for s in self.special):
             # Rare white space inside a word, or a special token's text, is left to the tokenizer.
-            if any(s in w for s in self.special) or (not w.isalnum() and regex.search(r"[\s\x1c-\x1f]", w)):
-                self.words[w] = self._whole(w)
-            elif w:
-                plain.append(w)
-            else:
-                self.words[w] = b""
+            odd = {w for w in plain if _ODD_SPACE.search(w) or any(s in w for s in self.special)}
+            self.words.update((w, self._whole(w)) for w in odd)
+            plain = [w for w in plain if w not in odd]
+            joined = " ".join(plain)
         if not plain:
             return
-        normal = self.tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ") if self.tokenizer.normalizer else plain
-        parts = [self.piece.findall(w) for w in normal]
+        normal = self.tokenizer.normalizer.normalize_str(joined).split(" ") if self.tokenizer.normalizer else plain
+        parts = [(w,) if w.isalpha() else self.piece.findall(w) for w in normal]
         new = list({p for ps in parts for p in ps}.difference(self.pieces))
         if new:
             encoded = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
@@ -70,8 +71,8 @@ class TextEncoder:
                 raise ValueError("the tokenizer splits its own word pieces further")
             for p, a, b in zip(new, starts, ends):
                 self.pieces[p] = ids[a:b]
-        for w, ps in zip(plain, parts):
-            self.words[w] = b"".join([self.pieces[p] for p in ps])
+        known = self.pieces
+        self.words.update((w, known[ps[0]] if len(ps) == 1 else b"".join([known[p] for p in ps])) for w, ps in zip(plain, parts))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
@@ -81,7 +82,7 @@ class TextEncoder:
         for at in range(0, len(texts), 64):
             split = [(t or "").replace("\n", " ").split(" ") for t in texts[at:at + 64]]
             if len(self.words) > MAX_KNOWN_WORDS:
-                self.words.clear()
+                self.words = {"": b""}
             if len(self.pieces) > MAX_KNOWN_WORDS:
                 self.pieces.clear()
             new = set().union(*split).difference(self.words)
