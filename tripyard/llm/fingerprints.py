@@ -29,7 +29,7 @@ def fingerprint_texts(texts: DataFrame, keys: list[str], text: str = "text", lan
     following = F.get("_words", F.col("_at") + 1)
     size = F.length("_word") + F.coalesce(F.length(following), F.lit(0))
     terms = terms.select(*keys, F.xxhash64("_word", following).alias("_h0"),
-                         F.coalesce(F.least(1 + F.floor(size / 8), F.lit(4)), F.lit(0)).cast("long").alias("_w"))
+                         F.when(F.col("_word").isNull(), 0).otherwise(F.least(1 + F.floor(size / 8), F.lit(4))).cast("long").alias("_w"))
     for lane in range(1, lanes):
         terms = terms.withColumn(f"_h{lane}", F.xxhash64("_h0", F.lit(lane)))
     counted = [F.sum(F.shiftrightunsigned(f"_h{lane}", i).bitwiseAND(F.lit(_TWO_BITS)) * F.col("_w")).alias(f"_s{lane}_{i}")
