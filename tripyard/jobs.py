@@ -20,10 +20,9 @@ from tripyard.sources.tables import table_path
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The session's warehouse over ``data_dir``, built once and reused.
+    """The session's warehouse over ``data_dir``, reused until a source file is added, replaced or removed.
 
-    Only lazy plans are shared (no data is cached), so every job still reads
-    its sources in full; sharing saves rebuilding the model graph per job.
+    Jobs share lazy plans and the small cached zone tables; trips and fleet data are read in full by every job.
     """
     apply_job_conf(spark)
     return Warehouse.for_session(spark, data_dir)
@@ -136,13 +135,27 @@ def dim_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of every vendor that a row of either trip feed names."""
     w = warehouse(spark, data_dir)
-    return dims.dim_vendor(w.conformed_trips, dims.vendor_master(spark), w.rules)
+    ids = [w.source(feed).select(F.col("vendorid").cast("int").alias("vendor_id")) for feed in ("yellow_trips", "green_trips")]
+    return dims.dim_vendor(ids[0].unionAll(ids[1]), w.source("vendor_master"), w.rules)
 
 
 def dim_fare_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
-    return dims.dim_fare_regime(w.enriched_trips, dims.fare_regime_master(spark), w.rules)
+    return dims.dim_fare_regime(w.enriched_trips, w.source("fare_regime_master"), w.rules)
+
+
+def surcharge_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surcharges that trips were charged at another rate than the fare regime in force, or without any regime."""
+    w = warehouse(spark, data_dir)
+    return dims.surcharge_exceptions(w.enriched_trips, w.source("fare_regime_master"))
+
+
+def driver_lease_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shift's cost and margin under the lease its driver held on the shift date."""
+    w = warehouse(spark, data_dir)
+    return fleet.driver_lease_history(w.source("shifts"), w.shift_economics, w.source("leases"))
 
 
 # -- trip reports -------------------------------------------------------------

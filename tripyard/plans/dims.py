@@ -19,10 +19,8 @@ from tripyard.operators.dedup import first_per_key
 from tripyard.plans.trips import JUNK_FLAG_COLUMNS, is_clean_trip, trip_quality_key
 from tripyard.settings import (
     DEFAULT_RULES,
-    FARE_REGIMES,
     LOW_EMISSION_FUELS,
     UNRESOLVED_BOROUGHS,
-    VENDOR_MASTER,
     Rules,
 )
 
@@ -250,97 +248,53 @@ def dim_payment_method(payment_methods: DataFrame) -> DataFrame:
     )
 
 
-def vendor_master(spark: SparkSession) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("vendor_id", T.IntegerType()),
-        T.StructField("vendor_legal_name", T.StringType()),
-        T.StructField("vendor_short_code", T.StringType()),
-        T.StructField("contract_tier", T.StringType()),
-        T.StructField("valid_from_date", T.DateType()),
-        T.StructField("valid_to_date", T.DateType()),
-        T.StructField("source_version", T.IntegerType()),
-        T.StructField("is_approved", T.BooleanType()),
-    ])
-    return spark.createDataFrame(list(VENDOR_MASTER), schema)
-
-
-def dim_vendor(trips: DataFrame, master: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Vendor versions for the vendor ids seen in the trips, with how many trips
-    each version covers (pickup date inside its validity).  A vendor id with no
-    master version gets one row with NULL attributes, so unknown vendors show."""
-    seen = trips.groupBy("vendor_id", F.to_date("pickup_datetime").alias("d")).agg(F.count(F.lit(1)).alias("n"))
-    m = master.withColumn("vendor_key", hash_key(text_of("vendor_id", T.IntegerType()), text_of("valid_from_date", T.DateType())))
-    ids = seen.select("vendor_id").distinct()
-    versions = ids.join(m, "vendor_id", "left")
-    cover = (
-        seen.alias("s")
-        .join(m.alias("m"), (F.col("s.vendor_id") == F.col("m.vendor_id"))
-              & (F.col("m.valid_from_date") <= F.col("s.d")) & (F.col("s.d") < F.col("m.valid_to_date")))
-        .groupBy("m.vendor_key").agg(F.sum("s.n").alias("trip_count"))
-    )
-    return versions.join(cover, "vendor_key", "left").select(
-        "vendor_key", "vendor_id", "vendor_legal_name", "vendor_short_code", "contract_tier",
-        "valid_from_date", "valid_to_date",
+def dim_vendor(vendor_ids: DataFrame, master: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All versions of every vendor in ``master`` that ``vendor_ids`` (``vendor_id``, repeats allowed) names."""
+    key = hash_key(text_of("vendor_id", T.IntegerType()), text_of("valid_from_date", T.DateType()))
+    return master.join(vendor_ids.distinct(), "vendor_id", "left_semi").select(
+        key.alias("vendor_key"), "vendor_id", F.col("source_version").alias("vendor_version"), "valid_from_date", "valid_to_date",
         (F.col("valid_to_date") == F.lit(rules.open_end_date)).alias("is_current_version"),
-        F.col("source_version").alias("version_number"), "is_approved",
-        F.coalesce("trip_count", F.lit(0).cast("bigint")).alias("trip_count"),
+        "vendor_legal_name", "vendor_short_code", "contract_tier", "is_approved",
     )
 
 
-def fare_regime_master(spark: SparkSession) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("regime_code", T.StringType()),
-        T.StructField("fare_component", T.StringType()),
-        T.StructField("rate_amount", T.StringType()),
-        T.StructField("applies_to_fleet", T.StringType()),
-        T.StructField("valid_from_date", T.DateType()),
-        T.StructField("valid_to_date", T.DateType()),
-    ])
-    return spark.createDataFrame(list(FARE_REGIMES), schema).withColumn(
-        "rate_amount", F.col("rate_amount").cast(T.DecimalType(10, 2))
-    )
+# Trip columns whose amount a fare regime sets.
+SURCHARGES = ("improvement_surcharge", "mta_tax", "congestion_surcharge", "airport_fee")
 
 
-# Trip column that carries each regime component.
-_COMPONENT_COLUMN = {
-    "improvement_surcharge": "improvement_surcharge",
-    "mta_tax": "mta_tax",
-    "congestion_surcharge": "congestion_surcharge",
-    "airport_access_fee": "airport_fee",
-}
+def surcharges_in_force(trips: DataFrame, regimes: DataFrame) -> DataFrame:
+    """Every surcharge that a trip was charged, with the regime in force on its pickup date (NULLs without one).
 
+    ``trips`` are enriched conformed trips.  If several regimes fit, the latest start wins, then the smallest code.
+    """
+    charges = trips.select("trip_key", "service_type", F.to_date("pickup_datetime").alias("pickup_date"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("fare_component"), F.col(c).cast("double").alias("charged_amount")) for c in SURCHARGES])).alias("c"))
+    charges = charges.select("trip_key", "service_type", "pickup_date", "c.*").where("charged_amount <> 0")
+    # One row per component holds its regimes, latest first, so a trip takes the first that fits and is never repeated.
+    listed = regimes.groupBy("fare_component").agg(F.sort_array(F.collect_list(F.struct(
+        F.datediff(F.lit("2100-01-01"), "valid_from_date").alias("age"), "regime_code", "rate_amount", "applies_to_fleet",
+        "valid_from_date", "valid_to_date"))).alias("regimes"))
+    fits = F.filter("regimes", lambda r: r["applies_to_fleet"].isin("all") | (r["applies_to_fleet"] == F.col("service_type")))
+    in_force = F.filter(fits, lambda r: (r["valid_from_date"] <= F.col("pickup_date")) & (F.col("pickup_date") < r["valid_to_date"]))
+    return charges.join(F.broadcast(listed), "fare_component", "left").withColumn("_r", F.get(in_force, F.lit(0))).select(
+        "trip_key", "fare_component", "service_type", "pickup_date", "charged_amount",
+        F.col("_r.regime_code").alias("regime_code"), F.col("_r.rate_amount").alias("rate_amount"))
 
-def dim_fare_regime(trips: DataFrame, regimes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Effective-dated fare regimes with a current flag, and evidence from the
-    trips: how many trips of the regime's fleet picked up in its validity carry
-    the component, and how many charge exactly the regime's rate.
 
-    ``trips`` are enriched conformed trips (with ``airport_fee``).  Trips are
-    first reduced to (fleet, day, component, amount) counts, so the range join
-    to the regimes works on a small aggregate.
-    """
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(comp).alias("component"), F.col(c).alias("amount"))
-        for comp, c in _COMPONENT_COLUMN.items()
-    ])).alias("c")
-    per_day = (
-        trips.select("service_type", F.to_date("pickup_datetime").alias("d"), stack)
-        .select("service_type", "d", "c.component", (F.round(F.col("c.amount") * 100)).cast("long").alias("amount_cents"))
-        .where(F.col("amount_cents").isNotNull())
-        .groupBy("service_type", "d", "component", "amount_cents")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    r = regimes.withColumn("_rate_cents", (F.col("rate_amount") * 100).cast("long"))
-    matched = per_day.alias("t").join(
-        r.alias("r"),
-        (F.col("t.component") == F.col("r.fare_component"))
-        & ((F.col("r.applies_to_fleet") == "all") | (F.col("r.applies_to_fleet") == F.col("t.service_type")))
-        & (F.col("r.valid_from_date") <= F.col("t.d")) & (F.col("t.d") < F.col("r.valid_to_date")),
-    ).groupBy("r.regime_code").agg(
-        F.sum(F.when(F.col("t.amount_cents") != 0, F.col("t.n")).otherwise(0)).alias("trips_with_component"),
-        F.sum(F.when(F.col("t.amount_cents") == F.col("r._rate_cents"), F.col("t.n")).otherwise(0)).alias("trips_at_rate"),
-    )
-    return regimes.join(matched, "regime_code", "left").select(
+def _at_rate() -> F.Column:
+    return F.coalesce(F.round(F.abs("charged_amount") * 100).cast("long") == (F.col("rate_amount") * 100).cast("long"), F.lit(False))
+
+
+def surcharge_exceptions(trips: DataFrame, regimes: DataFrame) -> DataFrame:
+    """The surcharges charged at another rate than the regime in force (refunds by their absolute amount), or without one."""
+    return surcharges_in_force(trips, regimes).where(~_at_rate())
+
+
+def dim_fare_regime(trips: DataFrame, regimes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Effective-dated fare regimes with a current flag, and how many trips were charged under each and at its rate."""
+    used = surcharges_in_force(trips, regimes).where("regime_code is not null").groupBy("regime_code", "fare_component").agg(
+        F.count(F.lit(1)).alias("trips_with_component"), F.count(F.when(_at_rate(), 1)).alias("trips_at_rate"))
+    return regimes.join(used, ["regime_code", "fare_component"], "left").select(
         "regime_code", "fare_component", "rate_amount", "applies_to_fleet", "valid_from_date", "valid_to_date",
         (F.col("valid_to_date") == F.lit(rules.open_end_date)).alias("is_current"),
         F.coalesce("trips_with_component", F.lit(0).cast("bigint")).alias("trips_with_component"),

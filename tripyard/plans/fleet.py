@@ -261,6 +261,28 @@ def vehicle_trip_sessions(vtrips: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
                       "pickup_datetime", "dropoff_datetime", rules.session_gap_seconds)
 
 
+def driver_lease_history(shifts: DataFrame, economics: DataFrame, leases: DataFrame) -> DataFrame:
+    """Per shift: the lease in force on its date, its cost under that lease, and the margin left of its revenue.
+
+    Of several leases in force the latest start wins, then the larger id.  Without one the lease, cost and margin are
+    NULL.  Both days of a lease count; an open lease has no end.
+    """
+    # A driver has few leases, so they travel as one list, latest first, and no shift is repeated.
+    held = leases.groupBy("driver_id").agg(F.sort_array(F.collect_list(F.struct(
+        "lease_start_date", "lease_id", "lease_end_date", "lease_type", "lease_rate", "revenue_share_pct")), asc=False).alias("_leases"))
+    revenue = economics.select("shift_id", F.col("gross_revenue").alias("_revenue"))
+    dated = (shifts.select("shift_id", "driver_id", F.to_date("shift_start_ts").alias("shift_date"))
+             .join(held, "driver_id", "left").join(revenue, "shift_id", "left"))
+    in_force = F.filter("_leases", lambda x: (x["lease_start_date"] <= F.col("shift_date"))
+                        & (x["lease_end_date"].isNull() | (x["lease_end_date"] >= F.col("shift_date"))))
+    rows = dated.withColumn("_l", F.get(in_force, F.lit(0))).withColumn("gross_revenue", F.coalesce("_revenue", F.lit(0.0)))
+    rate, kind = F.col("_l.lease_rate").cast("double"), F.col("_l.lease_type")
+    cost = (F.when(kind == "lease_daily", rate).when(kind == "lease_weekly", rate / 6)
+            .when(kind == "owner_operator", F.col("gross_revenue") * F.col("_l.revenue_share_pct").cast("double")))
+    return rows.select("shift_id", "driver_id", "shift_date", F.col("_l.lease_id").alias("lease_id"), kind.alias("lease_type"),
+                       "gross_revenue", cost.alias("shift_cost"), (F.col("gross_revenue") - cost).alias("shift_margin"))
+
+
 def session_summary(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     g = sessions.groupBy("vehicle_id", "session_seq").agg(
         F.min("pickup_datetime").alias("_first"),
@@ -269,7 +291,7 @@ def session_summary(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         exact_sum("trip_distance").alias("total_miles"),
     )
     return g.select(
-        F.concat(F.col("vehicle_id").cast("string"), F.lit("-"), F.lpad(F.col("session_seq").cast("string"), 4, "0")).alias("session_id"),
+        F.format_string("%d-%04d", "vehicle_id", "session_seq").alias("session_id"),
         "vehicle_id", "session_seq",
         (F.col("_first") - F.expr(f"INTERVAL {rules.session_pad_before_minutes} MINUTES")).alias("session_start_ts"),
         (F.col("_last") + F.expr(f"INTERVAL {rules.session_pad_after_minutes} MINUTES")).alias("session_end_ts"),

@@ -257,7 +257,7 @@ _SESSIONS = """sessions AS (
 VEHICLE_TRIP_SESSIONS_SQL = f"WITH {FLEET_CTE}, {_SESSIONS} SELECT vehicle_id, trip_key, session_seq FROM sessions"
 
 SESSION_SUMMARY_SQL = f"""WITH {FLEET_CTE}, {_SESSIONS}
-SELECT CAST(vehicle_id AS VARCHAR) || '-' || lpad(CAST(session_seq AS VARCHAR), 4, '0') AS session_id, vehicle_id,
+SELECT printf('%d-%04d', vehicle_id, session_seq) AS session_id, vehicle_id,
     session_seq, min(pickup_datetime) - INTERVAL 15 MINUTE AS session_start_ts,
     max(dropoff_datetime) + INTERVAL 10 MINUTE AS session_end_ts, count(*) AS trip_count,
     {_money('trip_distance')} AS total_miles

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.columns import broadcast_if_small, in_window
 from tripyard.plans import dims, fleet, trips
 from tripyard.settings import DEFAULT_RULES, Rules
-from tripyard.sources.tables import read_source
+from tripyard.sources.tables import read_source, source_files
 
 
 class Warehouse:
@@ -24,11 +24,25 @@ class Warehouse:
 
     @classmethod
     def for_session(cls, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> "Warehouse":
-        """One warehouse per (session, folder, rules), so jobs in a session share lazy plans."""
+        """One warehouse per (session, folder, rules), so jobs in a session share lazy plans, for as long as the
+        folder's source files stay the same."""
         key = (id(spark), spark.sparkContext.applicationId, data_dir, rules)
-        if key not in cls._shared:
-            cls._shared[key] = cls(spark, data_dir, rules)
-        return cls._shared[key]
+        files = source_files(spark, data_dir)
+        old_files, shared = cls._shared.get(key, (None, None))
+        if files != old_files:
+            if shared is not None:
+                shared.release()
+            shared = cls(spark, data_dir, rules)
+            cls._shared[key] = (files, shared)
+        return shared
+
+    def release(self) -> None:
+        """Frees the cached zone tables of this warehouse and of its reporting-window view."""
+        for value in list(self.__dict__.values()):
+            if isinstance(value, DataFrame) and value.is_cached:
+                value.unpersist()
+            elif isinstance(value, Warehouse) and value is not self:
+                value.release()
 
     def __init__(self, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, validate: bool = True,
                  window_only: bool = False):

@@ -109,36 +109,3 @@ FARE_BANDS = (
     (4, "$50 - $80", 50, 80),
     (5, "Over $80", 80, 999999),
 )
-
-# Vendor master versions: (vendor_id, legal name, short code, contract tier,
-# valid_from, valid_to, source_version, is_approved).
-VENDOR_MASTER = (
-    (1, "Creative Mobile Technologies LLC", "CMT", "gold", dt.date(2011, 1, 1), dt.date(2099, 12, 31), 1, True),
-    (2, "VeriFone Inc", "VTS", "silver", dt.date(2011, 1, 1), dt.date(2023, 7, 1), 1, True),
-    (2, "Curb Mobility LLC", "CURB", "gold", dt.date(2023, 7, 1), dt.date(2099, 12, 31), 2, True),
-    (6, "Myle Technologies Inc", "MYLE", "bronze", dt.date(2022, 3, 1), dt.date(2099, 12, 31), 1, True),
-    (7, "Helix Technologies", "HELIX", "bronze", dt.date(2021, 6, 1), dt.date(2023, 1, 15), 1, False),
-)
-
-# Fare regimes: (regime_code, fare component, rate, fleet, valid_from, valid_to).
-FARE_REGIMES = (
-    ("IMP-2015", "improvement_surcharge", "0.30", "all", dt.date(2015, 1, 1), dt.date(2023, 12, 1)),
-    ("IMP-2023", "improvement_surcharge", "1.00", "all", dt.date(2023, 12, 1), dt.date(2099, 12, 31)),
-    ("MTA-2009", "mta_tax", "0.50", "all", dt.date(2009, 11, 1), dt.date(2099, 12, 31)),
-    ("CON-2019Y", "congestion_surcharge", "2.50", "yellow", dt.date(2019, 2, 1), dt.date(2099, 12, 31)),
-    ("CON-2019G", "congestion_surcharge", "2.75", "green", dt.date(2019, 2, 1), dt.date(2099, 12, 31)),
-    ("APT-2022", "airport_access_fee", "1.25", "yellow", dt.date(2022, 9, 1), dt.date(2023, 12, 1)),
-    ("APT-2023", "airport_access_fee", "1.75", "yellow", dt.date(2023, 12, 1), dt.date(2099, 12, 31)),
-)
-
-# Rate plans: (rate_code, plan name, is_flat_fare, flat_fare_amount, is_airport_plan,
-# is_metered_baseline, pricing_model).
-RATE_PLANS = (
-    (1, "Standard metered", False, None, False, True, "meter"),
-    (2, "JFK flat fare", True, "70.00", True, True, "flat"),
-    (3, "Newark", False, None, True, True, "meter_plus"),
-    (4, "Nassau or Westchester", False, None, False, True, "meter_plus"),
-    (5, "Negotiated fare", False, None, False, False, "negotiated"),
-    (6, "Group ride", True, None, False, False, "flat"),
-    (99, "Undocumented code", False, None, False, False, "unknown"),
-)

@@ -157,6 +157,26 @@ SHIFTS = _struct(
     ("telematics_source", T.StringType()),
 )
 
+VENDOR_MASTER = _struct(
+    ("vendor_id", T.IntegerType()),
+    ("vendor_legal_name", T.StringType()),
+    ("vendor_short_code", T.StringType()),
+    ("contract_tier", T.StringType()),
+    ("valid_from_date", T.DateType()),
+    ("valid_to_date", T.DateType()),
+    ("source_version", T.IntegerType()),
+    ("is_approved", T.BooleanType()),
+)
+
+FARE_REGIME_MASTER = _struct(
+    ("regime_code", T.StringType()),
+    ("fare_component", T.StringType()),
+    ("rate_amount", T.DecimalType(10, 2)),
+    ("applies_to_fleet", T.StringType()),
+    ("valid_from_date", T.DateType()),
+    ("valid_to_date", T.DateType()),
+)
+
 TRIP_ASSIGNMENTS = _struct(
     ("assignment_id", T.StringType()),
     ("trip_key", T.StringType()),
@@ -194,6 +214,8 @@ SOURCE_SCHEMAS = {
     "zone_versions": ZONE_VERSIONS,
     "payment_methods": PAYMENT_METHODS,
     "weather_daily": WEATHER_DAILY,
+    "vendor_master": VENDOR_MASTER,
+    "fare_regime_master": FARE_REGIME_MASTER,
     "vehicles": VEHICLES,
     "drivers": DRIVERS,
     "leases": LEASES,

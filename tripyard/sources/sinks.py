@@ -25,8 +25,8 @@ _LOG_SCHEMA = T.StructType([
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Full refresh: the table at ``path`` is replaced by ``df``."""
-    w = df.write.mode("overwrite")
+    """Full refresh: the table at ``path`` is replaced by ``df``, partitions that ``df`` lacks included."""
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

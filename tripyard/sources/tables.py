@@ -36,21 +36,16 @@ def validate_schema(found, declared, name: str) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-# Locations already validated in this process, so repeated reads skip the footer check.
-_VALIDATED: set[tuple[str, str]] = set()
-
-
 def read_source(spark: SparkSession, data_dir: str, name: str, validate: bool = True) -> DataFrame:
     """Read one source table with its declared schema.
 
     With ``validate`` the file footer schema is compared with the declaration
-    first (metadata only, no data is scanned), once per location and process.
+    first (metadata only, no data is scanned).
     """
     declared = SOURCE_SCHEMAS[name]
     path = table_path(data_dir, name)
-    if validate and (path, name) not in _VALIDATED:
+    if validate:
         validate_schema(spark.read.parquet(path).schema, declared, name)
-        _VALIDATED.add((path, name))
     return spark.read.schema(declared).parquet(path)
 
 
@@ -65,3 +60,13 @@ def require_files(path: str) -> None:
         entries = [e for e in os.listdir(local) if not e.startswith((".", "_"))]
         if not entries:
             raise FileNotFoundError(f"no files at {path}")
+
+
+def source_files(spark: SparkSession, data_dir: str) -> tuple:
+    """Path, size and time of every source file and table folder in ``data_dir``; it changes whenever a source does."""
+    jvm, found = spark.sparkContext._jvm, []
+    for pattern in ("*.parquet", "*.parquet/*"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{pattern}")
+        for f in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or ():
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
