@@ -1,4 +1,4 @@
-"""Connected components of a distributed list of links."""
+"""Connected components of a distributed list of links, and helpers to run Python over texts and keep results."""
 
 from __future__ import annotations
 
@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from tripyard.session import new_run_dir
 
 
+TEXTS_PER_BATCH = 1000
+
+
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to hand at most ``TEXTS_PER_BATCH`` rows at a time to Python.
+
+    Whole texts can be long; Spark's default of 10,000 of them at once takes much of a worker's memory.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= TEXTS_PER_BATCH:
+        conf.set(key, str(TEXTS_PER_BATCH))
+    return df
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read again: computed once, and safe if executors are lost."""
     path = f"{new_run_dir(df.sparkSession, name)}/rows"

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.llm.components import small_batches
 from tripyard.llm.words import hashed_words
 
 ITEMS_AT_ONCE = 2000  # items that one pass over the documents searches for
@@ -178,7 +179,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, overlap: float =
     are ignored, whatever their names.  A benchmark of any size is searched for in blocks of items.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
+    texts = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower(F.col("text").cast("string")).alias("text"))
     blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
     out = spark.createDataFrame([], _PAIRS)

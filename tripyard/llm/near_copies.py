@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.llm.components import components, written
+from tripyard.llm.components import components, small_batches, written
 from tripyard.llm.words import hashed_words, mix
 
 BLOCK = 256  # texts of a group that are compared at a time
@@ -172,7 +172,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Da
     lower case.  A null or empty text, or a null ``doc_id``, links with nothing.  Repeated rows link like copies.  An
     empty table gives an empty result.  Columns other than the two are ignored, whatever their names.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = written(texts.mapInArrow(_signatures(percent, shingle), _SIGNATURES), "signatures")
     members = rows.where("n_shingles is not null").select("doc_id", "n_shingles", "set_id")
     firsts = members.where("doc_id is not null and set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))

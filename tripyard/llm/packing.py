@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.llm.components import small_batches
 from tripyard.llm.tokens import encoder, tokenizer_path
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -132,4 +133,4 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
         if ids:
             yield flush(ids, tokens, sequence)[0]
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
+    return small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.components import written
+from tripyard.llm.components import small_batches, written
 from tripyard.llm.fm_index import FmIndex
 from tripyard.llm.words import hashed_words, mix, range_hashes
 
@@ -172,7 +172,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     kept = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
     doc_id, text = (next(c for c in kept if c.lower() == name) for name in ("doc_id", "text"))
-    named = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.xxhash64(F.col(f"`{text}`")).alias("text_id"),
+    named = small_batches(docs).select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.xxhash64(F.col(f"`{text}`")).alias("text_id"),
                         F.col(f"`{text}`").cast("string").alias("text"),
                         *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept) if c not in (doc_id, text)])
     ranges = repeated_ranges(named.select("doc_id", "text_id", "text"), window)

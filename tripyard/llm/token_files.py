@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripyard.llm.components import small_batches
 from tripyard.llm.tokens import encoder, tokenizer_path
 
 SCHEMA = "doc_id long, part int, row long, n_tokens int, ids array<int>"
@@ -58,7 +59,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
                 ], names=["doc_id", "part", "row", "n_tokens", "ids"])
                 row += n
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # The text's hash lets a document id that is repeated very often spread over several files.
     order = ["doc_id", F.xxhash64("text")]
     (texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, SCHEMA)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 # Words a worker remembers; beyond it the memory starts anew, which costs time but never changes an id.
-MAX_KNOWN_WORDS = 500_000
+MAX_KNOWN_WORDS = 200_000
 
 
 def tokenizer_path(path: str | None = None, name: str = WORD_TOKENIZER) -> str:

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.llm.components import small_batches
+
 # Common insults and threats in English, German, French and Spanish.
 INSULTS = """idiot moron loser scum trash stupid worthless pathetic disgusting clown dumb jerk imbecile coward
 dummkopf trottel abschaum versager connard abruti minable pourriture imbécil estúpido basura inútil""".split()
@@ -174,7 +176,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     usable = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, max_labelled / max(1, usable.count()))
     picked = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(picked), "doc_id").select("toxic", "text")
+    rows = small_batches(docs).select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(picked), "doc_id").select("toxic", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0: Counter(), 1: Counter()}
@@ -236,5 +238,5 @@ def score_toxicity(docs: DataFrame, words: list[str], weights: list[float]) -> D
 
     from pyspark.sql.types import DoubleType, StructType
 
-    source = docs.select(*[F.col(f"`{c}`") for c in kept])
+    source = small_batches(docs).select(*[F.col(f"`{c}`") for c in kept])
     return source.mapInArrow(run, StructType([*source.schema.fields]).add("toxicity", DoubleType()))
