@@ -52,7 +52,8 @@ def test_pieces_cover_every_document_once(docs):
 
 def test_differencing_balances():
     assert sorted(sum(s) for s in [[[8, 7, 6, 5, 4][i] for i in part] for part in difference([8, 7, 6, 5, 4], 2)]) == [14, 16]
-    sizes = [random.Random(3).randint(1, 100) for _ in range(400)]
+    draw = random.Random(3)
+    sizes = [draw.randint(1, 100) for _ in range(400)]
     parts = pack(sizes, 200)
     assert sorted(i for p in parts for i in p) == list(range(400))
     assert max(sum(sizes[i] for i in p) for p in parts) <= 200
