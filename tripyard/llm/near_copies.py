@@ -55,8 +55,12 @@ def _differences(smaller: int, percent: int) -> int:
 
 
 def _orders(n: int, percent: int) -> int:
-    """The number of orders for pairs whose smaller set has ``n`` shingles: a power of two above the differences."""
-    return 1 << (_differences(n, percent) + 1).bit_length()
+    """The number of orders for pairs whose smaller set has ``n`` shingles: a power of two.
+
+    It is a quarter above the differences at least, so that a candidate has to share many prefixes.  Were one enough,
+    common lines would chain unrelated texts into one huge group.
+    """
+    return 1 << (_differences(n, percent) * 5 // 4 + 1).bit_length()
 
 
 def _prefixes(shingles: np.ndarray, orders: int) -> tuple[np.ndarray, int]:
