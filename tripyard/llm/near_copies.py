@@ -3,8 +3,8 @@
 A global hash cuts all possible shingles into slices.  For each slice there is one global order that ranks the slice's
 shingles first; a text's prefix under that order is what it has of the slice.  Two sets that overlap enough differ in
 few shingles, fewer than there are slices, so their prefixes are equal under a known number of orders.  A text stays a
-candidate only if it shares its prefix under that many orders.  No linked pair is lost, and as a prefix is compared
-whole, common lines and phrases alone do not make candidates.
+candidate only if it shares its prefix under that many orders, and is grouped only with texts that it meets often.  No
+linked pair is lost, and as a prefix is compared whole, common lines and phrases alone do not make candidates.
 
 Candidates that share prefixes are gathered into groups, and each group is compared exactly, in blocks of texts.
 """
@@ -185,9 +185,13 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Da
     prefixes = rows.where("prefixes is not null").select("set_id", "orders", "needed", F.explode("prefixes").alias("prefix"))
     same = Window.partitionBy("prefix")
     shared = prefixes.withColumn("least", F.min("set_id").over(same)).withColumn("most", F.max("set_id").over(same)).where("least <> most")
-    candidates = shared.groupBy("set_id", "orders", "needed").agg(
-        F.size(F.collect_set("prefix")).alias("n"), F.collect_set("least").alias("least")).where("n >= needed")
-    pairs = written(candidates.select(F.col("set_id").alias("a"), F.explode("least").alias("b")), "candidates")
+    # A partner shares all needed prefixes, so both sides can do without just under half of them and still keep one in
+    # common.  The rarest meetings go: they are mostly chance, and would chain unrelated groups.
+    met = shared.groupBy("set_id", "orders", "needed", "least").agg(F.count_distinct("prefix").alias("n"))
+    own = Window.partitionBy("set_id", "orders")
+    so_far = F.sum("n").over(own.orderBy("n", "least").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    candidates = met.withColumn("so_far", so_far).withColumn("all", F.sum("n").over(own)).where("all >= needed and so_far > floor((needed - 1) / 2)")
+    pairs = written(candidates.select(F.col("set_id").alias("a"), F.col("least").alias("b")).distinct(), "candidates")
     groups = components(pairs)
 
     # Each group is cut into blocks, and every pair of its blocks is compared once.
