@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,27 @@ from tripyard.sources.tables import require_files, validate_schema
 # Pickup column of each trip feed.
 PICKUP_COLUMN = {"yellow_trips": "tpep_pickup_datetime", "green_trips": "lpep_pickup_datetime"}
 SERVICE_TYPE = {"yellow_trips": "yellow", "green_trips": "green"}
+# Files whose columns are looked up at the same time.
+FOOTERS_AT_ONCE = 16
 
 
 def read_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a raw feed location with its declared schema; an empty location or a
-    file whose columns differ from the declaration is an error."""
+    """Read a raw feed location with its declared schema.
+
+    An empty location is an error, and so is any single file with a missing,
+    extra or differently typed column; the error names the file.  Only footers
+    are read for this.
+    """
     require_files(path)
-    validate_schema(spark.read.parquet(path).schema, SOURCE_SCHEMAS[name], name)
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
+    declared = SOURCE_SCHEMAS[name]
+    feed = spark.read.schema(declared).parquet(path)
+
+    def check(file: str) -> None:
+        validate_schema(spark.read.parquet(file).schema, declared, f"{name}, {file}", exact=True)
+
+    with ThreadPool(FOOTERS_AT_ONCE) as pool:
+        pool.map(check, feed.inputFiles())
+    return feed
 
 
 def sample_rows(df: DataFrame, fraction: float | None, seed: int) -> DataFrame:

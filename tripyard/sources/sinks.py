@@ -3,9 +3,9 @@
 Parquet has no delete, so the upsert rewrites only the partitions (pickup
 months) that receive rows, with dynamic partition overwrite.  Each load is
 recorded in a small load log next to the table, first as started (with the
-mark it used) and then as committed; a load stopped midway is redone with
-the same mark, and because rows are replaced by key the redo gives the same
-table.
+mark it used) and then as committed.  The load after one that stopped midway
+starts from that one's mark, under whatever run number, and because rows are
+replaced by key it completes the table.
 """
 
 from __future__ import annotations
@@ -56,22 +56,25 @@ def incremental_upsert(spark: SparkSession, source: DataFrame, target: str, key:
 
     Rows are tagged ``load_run = run``.  Only the partitions receiving rows are
     rewritten.  Returns the number of partitions written (0 when nothing is new).
-    A rerun of a committed run changes nothing; a run recorded as started but
-    not committed is redone with its recorded mark.
+    A rerun of a committed run changes nothing.  Runs recorded as started but not
+    committed are made good by this one, which loads from the earliest of their marks.
     """
     log_path = f"{target.rstrip('/')}__loads"
     staging = f"{target.rstrip('/')}__staging/run={run}"
-    entries = [r for r in _read_log(spark, log_path) if r.load_run == run]
-    if any(r.status == "committed" for r in entries):
+    log = _read_log(spark, log_path)
+    committed = {r.load_run for r in log if r.status == "committed"}
+    if run in committed:
         return 0
+    stopped = {r.load_run: r.mark for r in log if r.load_run not in committed}
     have_target = _exists(spark, target)
-    if entries:
-        mark = entries[0].mark
+    if stopped:
+        mark = min(stopped.values())
     else:
         mark = EMPTY_MARK
         if have_target:
             latest = spark.read.parquet(target).agg(F.max(ts)).first()[0]
             mark = latest or EMPTY_MARK
+    if run not in stopped:
         _append_log(spark, log_path, run, mark, "started")
 
     part = partition_expr if partition_expr is not None else F.date_format(F.col(ts), "yyyy-MM")
@@ -99,5 +102,6 @@ def incremental_upsert(spark: SparkSession, source: DataFrame, target: str, key:
             .partitionBy(partition_col)
             .parquet(target)
         )
-    _append_log(spark, log_path, run, mark, "committed")
+    for finished in sorted({run, *stopped}):
+        _append_log(spark, log_path, finished, mark, "committed")
     return len(months)

@@ -18,11 +18,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def validate_schema(found, declared, name: str) -> None:
-    """Reject a source whose column names or types differ from the declaration.
+def validate_schema(found, declared, name: str, exact: bool = False) -> None:
+    """Reject a source that lacks a declared column or has it in another type.
 
-    Only the declared columns are checked for presence and type; columns are
-    compared by name, so a reordered file is still accepted.
+    Columns are compared by name, so a reordered file is still accepted.  With
+    ``exact``, columns that are not declared are rejected too.
     """
     found_types = {f.name.lower(): f.dataType for f in found.fields}
     problems = []
@@ -32,6 +32,9 @@ def validate_schema(found, declared, name: str) -> None:
             problems.append(f"missing column {field.name}")
         elif got != field.dataType:
             problems.append(f"{field.name} is {got.simpleString()}, expected {field.dataType.simpleString()}")
+    if exact:
+        expected = {f.name.lower() for f in declared.fields}
+        problems += [f"unexpected column {f.name}" for f in found.fields if f.name.lower() not in expected]
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
