@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
-import regex
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 # Words a worker remembers; beyond it the memory starts anew, which costs time but never changes an id.
-MAX_KNOWN_WORDS = 200_000
+MAX_KNOWN_WORDS = 400_000
+
+# Stands alone between new words that are encoded in one call, so their ids can be told apart.
+SEPARATOR = "\x02"
 
 
 def tokenizer_path(path: str | None = None, name: str = WORD_TOKENIZER) -> str:
     """``path``, or the file ``name`` in the folder that ``TOKENIZER_DIR`` names."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
-_ODD_SPACE = regex.compile(r"[^\S ]|[\x1c-\x1f]")
 
 
 class TextEncoder:
@@ -37,54 +40,51 @@ class TextEncoder:
         rules = spec.get("pre_tokenizer") or {}
         first = (rules.get("pretokenizers") or [rules])[0]
         pattern = (first.get("pattern") or {}).get("Regex", "")
-        by_word = first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert")
-        # Letters must stand together under the pattern, as words of letters alone are not split.
-        whole = by_word and "(?" not in pattern and regex.findall(pattern, "stare") == ["stare"]
-        self.piece = regex.compile(pattern) if whole else None
-        self.special = [t["content"] for t in spec.get("added_tokens", [])]
+        drops_space = first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert")
+        between = self._ids([SEPARATOR])[0]
+        # Look-around could make a word's ids depend on its neighbours, and so could a special token with a space.
+        self.by_word = (drops_space and "(?" not in pattern and len(between) == 1
+                        and not any(re.search(r"\s", t["content"]) for t in spec.get("added_tokens", [])))
+        self.separator_id = between[0]
+        suffix = spec["model"].get("end_of_word_suffix")
+        last = [i for t, i in self.tokenizer.get_vocab().items() if suffix and t.endswith(suffix)]
+        self.ends_piece = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_piece[last] = True
         self.words: dict[str, bytes] = {"": b""}
-        self.pieces: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def _learn(self, plain: list[str]) -> None:
-        joined = " ".join(plain)
-        if _ODD_SPACE.search(joined) or any(s in joined for s in self.special):
-            # Rare white space inside a word, or a special token's text, is left to the tokenizer.
-            odd = {w for w in plain if _ODD_SPACE.search(w) or any(s in w for s in self.special)}
-            self.words.update((w, self._whole(w)) for w in odd)
-            plain = [w for w in plain if w not in odd]
-            joined = " ".join(plain)
-        if not plain:
-            return
-        normal = self.tokenizer.normalizer.normalize_str(joined).split(" ") if self.tokenizer.normalizer else plain
-        parts = [(w,) if w.isalpha() else self.piece.findall(w) for w in normal]
-        new = list({p for ps in parts for p in ps}.difference(self.pieces))
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[str]) -> None:
+        """Encodes these words together and remembers the ids of each."""
+        # Words of letters alone stay in one piece, whose last id shows its end; the others need a separator.
+        letters = [w for w in new if w.lower().isalpha()]
+        ids = self._ids([" ".join(letters)])[0]
+        ends = (np.flatnonzero(self.ends_piece[ids]) + 1).tolist()
+        if len(ends) == len(letters):
+            self._remember(letters, ids, [0, *ends[:-1]], ends)
+            new = [w for w in new if not w.lower().isalpha()]
+        odd = [w for w in new if SEPARATOR in w]
+        self.words.update((w, ids.tobytes()) for w, ids in zip(odd, self._ids(odd)))
+        new = [w for w in new if SEPARATOR not in w]
         if new:
-            encoded = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-            ids = np.array(encoded.ids, dtype="<u4").tobytes()
-            edges = np.flatnonzero(np.diff(np.array(encoded.word_ids))) + 1
-            starts = [0, *(4 * edges).tolist()]
-            ends = [*starts[1:], len(ids)]
-            if len(starts) != len(new):
-                raise ValueError("the tokenizer splits its own word pieces further")
-            for p, a, b in zip(new, starts, ends):
-                self.pieces[p] = ids[a:b]
-        known = self.pieces
-        self.words.update((w, known[ps[0]] if len(ps) == 1 else b"".join([known[p] for p in ps])) for w, ps in zip(plain, parts))
+            ids = self._ids([f" {SEPARATOR} ".join(new)])[0]
+            between = np.flatnonzero(ids == self.separator_id).tolist()
+            self._remember(new, ids, [0, *(b + 1 for b in between)], [*between, len(ids)])
+
+    def _remember(self, words: list[str], ids: np.ndarray, starts: Sequence[int], ends: Sequence[int]) -> None:
+        data = ids.tobytes()
+        self.words.update((w, data[4 * a:4 * b]) for w, a, b in zip(words, starts, ends, strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
-        if self.piece is None:
-            return [self._whole(t or "") for t in texts]
+        if not self.by_word:
+            return [ids.tobytes() for ids in self._ids([t or "" for t in texts])]
         out: list[bytes] = []
         for at in range(0, len(texts), 64):
             split = [(t or "").replace("\n", " ").split(" ") for t in texts[at:at + 64]]
             if len(self.words) > MAX_KNOWN_WORDS:
                 self.words = {"": b""}
-            if len(self.pieces) > MAX_KNOWN_WORDS:
-                self.pieces.clear()
             new = set().union(*split).difference(self.words)
             if new:
                 self._learn(list(new))
