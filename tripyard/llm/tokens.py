@@ -62,7 +62,7 @@ class TextEncoder:
         ids = self._ids([" ".join(letters)])[0]
         ends = (np.flatnonzero(self.ends_piece[ids]) + 1).tolist()
         if len(ends) == len(letters):
-            self._remember(letters, ids, [0, *ends[:-1]], ends)
+            self._remember(letters, ids, [0, *ends][:-1], ends)
             new = [w for w in new if not w.lower().isalpha()]
         odd = [w for w in new if SEPARATOR in w]
         self.words.update((w, ids.tobytes()) for w, ids in zip(odd, self._ids(odd)))
