@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "yellow_trips", "green_trips", "zone_versions", "payment_methods", "weather_daily", "vehicles", "drivers",
     "leases", "shifts", "trip_assignments", "status_events", "maintenance_events",
+    "zone_poi", "calendar_master",
 ]
 
 

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators import profiling, sampling
-from tripyard.plans import dims, fleet, fleet_reports, nightly, quality, reports, trips
+from tripyard.plans import dims, fleet, fleet_reports, nightly, poi, quality, reports, trips
 from tripyard.plans.warehouse import Warehouse
 from tripyard.session import apply_job_conf, new_run_dir
 from tripyard.sources import landing
+from tripyard.sources.schemas import SOURCE_SCHEMAS
+from tripyard.sources.sinks import write_table
 from tripyard.sources.tables import table_path
 
 
@@ -152,14 +154,56 @@ def surcharge_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dims.surcharge_exceptions(w.enriched_trips, w.source("fare_regime_master"))
 
 
+def bridge_zone_poi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point of interest with its share of its zone's demand weight."""
+    return poi.bridge_zone_poi(warehouse(spark, data_dir).source("zone_poi"))
+
+
+def zone_poi_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return poi.zone_poi_attributes(w.zone_attributes, w.source("zone_poi"))
+
+
+def dim_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the rate plan, daypart and service type dimensions to a fresh run folder; return the trips per code."""
+    w = warehouse(spark, data_dir)
+    out = new_run_dir(spark, "lookups")
+    written = []
+    for name, df in (("dim_rate_plan", dims.dim_rate_plan(spark)), ("dim_daypart", dims.dim_daypart(spark)),
+                     ("dim_service_type", dims.dim_service_type(spark))):
+        write_table(df, f"{out}/{name}")
+        written.append(spark.read.parquet(f"{out}/{name}"))
+    return dims.lookup_usage(w.conformed_trips, *written)
+
+
 def driver_lease_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shift's cost and margin under the lease its driver held on the shift date."""
     w = warehouse(spark, data_dir)
     return fleet.driver_lease_history(w.source("shifts"), w.shift_economics, w.source("leases"))
 
 
+def empty_car_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where fleet cars go empty between two trips of a shift, and how long that takes."""
+    w = warehouse(spark, data_dir)
+    return fleet.empty_car_moves(w.source("trip_assignments"), w.conformed_trips)
+
+
 # -- trip reports -------------------------------------------------------------
 
+def poi_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly billable trips and revenue by kind of point of interest in the pickup zone."""
+    w = warehouse(spark, data_dir).in_window
+    return poi.poi_category_demand(trips.billable_in_window(w.conformed_trips, w.rules), poi.bridge_zone_poi(w.source("zone_poi")))
+
+
+def holiday_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holidays against ordinary days of the same weekday, per pickup borough."""
+    w = warehouse(spark, data_dir).in_window
+    return reports.holiday_demand(w.trips_wide, w.source("calendar_master"), w.rules).select(
+        "holiday_date", "borough_name", "holiday_name", "trip_count", "total_revenue", "ordinary_trips", "ordinary_revenue",
+        "trip_ratio")
+
+
 def mart_daily_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir).in_window
     return reports.mart_daily_zone_revenue(w.fct_trip_with_zones(), w.rules)
@@ -489,6 +533,14 @@ def land_trip_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.land_trip_feeds(spark, {n: table_path(data_dir, n) for n in _TRIP_FEEDS}, bronze)
 
 
+def land_masters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every master and fleet source unchanged in a fresh run folder; return one manifest row per source."""
+    apply_job_conf(spark)
+    bronze = new_run_dir(spark, "bronze-masters")
+    sources = {n: table_path(data_dir, n) for n in SOURCE_SCHEMAS if n not in _TRIP_FEEDS}
+    return landing.land_masters(spark, sources, bronze, load_id=bronze.rsplit("/", 1)[-1])
+
+
 def sample_landing(spark: SparkSession, data_dir: str, fraction: float = 0.05, seed: int = 20240817) -> DataFrame:
     """Land a seeded Bernoulli sample of the yellow feed and return the landed rows."""
     apply_job_conf(spark)

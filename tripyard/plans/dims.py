@@ -9,7 +9,9 @@ from pyspark.sql import types as T
 
 from tripyard.functions.columns import (
     date_key,
+    daypart_code,
     hash_key,
+    is_peak_hour,
     month_start,
     text_of,
     week_start_monday,
@@ -20,6 +22,8 @@ from tripyard.plans.trips import JUNK_FLAG_COLUMNS, is_clean_trip, trip_quality_
 from tripyard.settings import (
     DEFAULT_RULES,
     LOW_EMISSION_FUELS,
+    RATE_CODES,
+    SERVICE_TYPES,
     UNRESOLVED_BOROUGHS,
     Rules,
 )
@@ -312,3 +316,34 @@ def dayparts_frame(spark: SparkSession) -> DataFrame:
             rows.append((h, code, DAYPART_NAMES[code], h in PEAK_HOURS))
     return spark.createDataFrame(sorted(rows), "hour_of_day int, daypart_code string, daypart_name string, is_peak boolean")
 
+
+def dim_rate_plan(spark: SparkSession) -> DataFrame:
+    """One row per listed rate code."""
+    return spark.createDataFrame([(c,) for c in RATE_CODES], "rate_code_id int")
+
+
+def dim_daypart(spark: SparkSession) -> DataFrame:
+    """One row per hour of the day with its daypart code and peak flag."""
+    return spark.range(24).select(F.col("id").cast("int").alias("hour_of_day")).select(
+        "hour_of_day", daypart_code("hour_of_day").alias("daypart_code"), is_peak_hour("hour_of_day").alias("is_peak_hour"))
+
+
+def dim_service_type(spark: SparkSession) -> DataFrame:
+    """One row per trip feed."""
+    return spark.createDataFrame([(s,) for s in SERVICE_TYPES], "service_type string")
+
+
+def lookup_usage(trips: DataFrame, rate_plans: DataFrame, dayparts: DataFrame, service_types: DataFrame) -> DataFrame:
+    """Trips per code of each lookup, codes that it lists but no trip carries, or the other way round, included."""
+    used = trips.groupBy("rate_code_id", "service_type", daypart_code(F.hour("pickup_datetime")).alias("daypart")).count()
+    used = used.select("count", F.explode(F.create_map(
+        F.lit("rate_plan"), F.col("rate_code_id").cast("long").cast("string"),
+        F.lit("service_type"), F.col("service_type"), F.lit("daypart"), F.col("daypart"),
+    )).alias("lookup", "code")).select("lookup", "code", F.lit(False).alias("listed"), "count")
+    for name, codes in (
+        ("rate_plan", rate_plans.select(F.col("rate_code_id").cast("string").alias("code"))),
+        ("service_type", service_types.select(F.col("service_type").alias("code"))),
+        ("daypart", dayparts.select(F.col("daypart_code").alias("code"))),
+    ):
+        used = used.unionAll(codes.select(F.lit(name), "code", F.lit(True), F.lit(0).cast("long")))
+    return used.groupBy("lookup", "code").agg(F.max("listed").alias("is_listed"), F.sum("count").alias("trip_count"))

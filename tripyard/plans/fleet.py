@@ -387,3 +387,23 @@ def vehicle_downtime_daily(maintenance: DataFrame, vehicles: DataFrame) -> DataF
     return per_day.join(v, F.col("vehicle_id") == F.col("_vid"), "left").select(
         "vehicle_id", "garage_id", "down_date", F.trunc("down_date", "month").alias("month_start_date"), "covering_events",
     )
+
+
+def empty_car_moves(assignments: DataFrame, trips: DataFrame) -> DataFrame:
+    """Moves without a passenger: from a trip's dropoff zone to the pickup zone of the shift's next trip.
+
+    A next pickup before the dropoff is no move.  The median is exact; its aggregate keeps one counter per distinct
+    number of seconds, which a shift's length bounds.
+    """
+    legs = assignments.select("shift_id", "trip_key").distinct().join(
+        trips.select("trip_key", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id"), "trip_key")
+    legs = legs.withColumn("hour", F.date_trunc("hour", "pickup_datetime")).withColumn("start", F.col("pickup_datetime"))
+    moves = with_next(legs, "shift_id", "hour", ["pickup_datetime", "dropoff_datetime", "trip_key"], ["start", "pickup_location_id"])
+    idle = seconds_between("dropoff_datetime", "next_start")
+    return moves.withColumn("idle", idle).where("idle >= 0").groupBy(
+        F.col("dropoff_location_id").alias("from_location_id"), F.col("next_pickup_location_id").alias("to_location_id"),
+    ).agg(
+        F.count(F.lit(1)).alias("move_count"),
+        (F.sum("idle") / 60.0).alias("idle_minutes"),
+        (F.median("idle") / 60.0).alias("median_idle_minutes"),
+    )

@@ -21,6 +21,7 @@ from tripyard.functions.columns import (
     in_window,
     is_peak_hour,
     month_start,
+    safe_ratio,
     weekday_sunday0,
 )
 from tripyard.operators.stats import exact_median, null_safe_join_cond
@@ -402,3 +403,40 @@ def airport_pickup_fact(fz: DataFrame, zones: DataFrame) -> DataFrame:
 
 def daypart_of(hour_col: str) -> F.Column:
     return daypart_code(hour_col)
+
+
+def holiday_demand(fz: DataFrame, calendar: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each holiday's trips and revenue per pickup borough against the mean of the other days of its weekday.
+
+    Days without trips count as days.  Trips are added up per day and borough first; what follows is a few hundred
+    rows a borough.
+    """
+    daily = (
+        _billable_window(fz, rules).where(F.col("pickup_zone_key").isNotNull())
+        .groupBy("pickup_date", F.col("pickup_borough").alias("borough_name"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum(cents("total_amount")).alias("cents"))
+        .withColumn("weekday", F.dayofweek("pickup_date"))
+    )
+    # An empty entry per borough and weekday keeps boroughs that have no trip on a holiday's weekday.
+    empty = daily.select("borough_name").distinct().select(
+        F.lit(None).cast("date").alias("pickup_date"), "borough_name", F.lit(0).cast("long").alias("trips"),
+        F.lit(0).cast("long").alias("cents"), F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday"))
+    first, end = F.lit(rules.report_start).cast("date"), F.lit(rules.report_end).cast("date")
+    holidays = calendar.where("is_holiday").where((F.col("calendar_date") >= first) & (F.col("calendar_date") < end)).select(
+        F.col("calendar_date").alias("holiday_date"), "holiday_name", F.dayofweek("calendar_date").alias("weekday"))
+    days = calendar.sparkSession.range(1).select(F.explode(F.sequence(first, F.date_sub(end, 1))).alias("day"))
+    off = holidays.select(F.col("holiday_date").alias("day"), F.lit(True).alias("off"))
+    ordinary_days = days.join(off, "day", "left_anti").groupBy(F.dayofweek("day").alias("weekday")).agg(F.count("day").alias("n_days"))
+    rows = daily.unionByName(empty).join(off, F.col("pickup_date") == F.col("day"), "left")
+    rows = rows.join(holidays, "weekday").join(ordinary_days, "weekday", "left")
+    on_day, ordinary = F.col("pickup_date") == F.col("holiday_date"), F.col("off").isNull()
+
+    def total(condition, value):
+        return F.sum(F.when(condition, F.col(value)).otherwise(0))
+
+    return rows.groupBy("holiday_date", "borough_name", "holiday_name", "n_days").agg(
+        total(on_day, "trips").alias("trip_count"),
+        (total(on_day, "cents") / 100.0).alias("total_revenue"),
+        safe_ratio(total(ordinary, "trips"), F.col("n_days")).alias("ordinary_trips"),
+        safe_ratio(total(ordinary, "cents") / 100.0, F.col("n_days")).alias("ordinary_revenue"),
+    ).withColumn("trip_ratio", safe_ratio("trip_count", "ordinary_trips")).drop("n_days")

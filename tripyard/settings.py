@@ -62,6 +62,9 @@ DEFAULT_RULES = Rules()
 STATUS_CODES = ("LOGIN", "AVAILABLE", "DISPATCHED", "ON_TRIP", "BREAK", "LOGOUT")
 ENGAGEMENT_TYPES = ("owner_operator", "lease_daily", "lease_weekly")
 ACCEPTED_RATE_CODES = (1, 2, 3, 4, 5, 6)
+# Rate codes of the rate plan, the code for unknown rates included, and the trip feeds.
+RATE_CODES = (*ACCEPTED_RATE_CODES, 99)
+SERVICE_TYPES = ("yellow", "green")
 # Borough labels that mean "not a real borough".
 UNRESOLVED_BOROUGHS = ("Unknown", "N/A")
 LOW_EMISSION_FUELS = ("hybrid", "electric")

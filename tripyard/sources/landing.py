@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,3 +77,31 @@ def land_trip_feeds(spark: SparkSession, feeds: dict[str, str], bronze_dir: str,
     for m in manifests[1:]:
         out = out.unionByName(m)
     return out
+
+
+def with_lineage(df: DataFrame, load_id: str) -> DataFrame:
+    """Adds the load id, the source file's base name and the load time, each only where the source has none."""
+    lineage = {
+        "_load_id": F.lit(load_id),
+        "_source_file": F.element_at(F.split(F.input_file_name(), "/"), -1),
+        "_loaded_at": F.current_timestamp().cast("timestamp_ntz"),
+    }
+    return df.withColumns({name: value for name, value in lineage.items() if name not in df.columns})
+
+
+def land_masters(spark: SparkSession, sources: dict[str, str], bronze_dir: str, load_id: str) -> DataFrame:
+    """Land each master or fleet source (``{table name: location}``) unchanged into ``bronze_dir/<name>``.
+
+    Every file is checked against the declared schema first; all sources are checked before any is written.  The
+    manifest has one row per source, counted from the landed table: rows, distinct values of the first column, and
+    declared columns.
+    """
+    checked = {name: read_feed(spark, path, name) for name, path in sources.items()}
+    manifest = []
+    for name, df in checked.items():
+        target = f"{bronze_dir.rstrip('/')}/{name}"
+        land_feed(with_lineage(df, load_id), target)
+        manifest.append(spark.read.parquet(target).agg(
+            F.count(F.lit(1)).alias("row_count"), F.count_distinct(df.columns[0]).alias("distinct_ids"),
+        ).select(F.lit(name).alias("table_name"), "row_count", "distinct_ids", F.lit(len(df.columns)).alias("column_count")))
+    return reduce(DataFrame.unionByName, manifest)

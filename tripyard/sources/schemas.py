@@ -177,6 +177,23 @@ FARE_REGIME_MASTER = _struct(
     ("valid_to_date", T.DateType()),
 )
 
+ZONE_POI = _struct(
+    ("poi_id", T.StringType()),
+    ("location_id", T.IntegerType()),
+    ("poi_category", T.StringType()),
+    ("poi_category_name", T.StringType()),
+    ("poi_name", T.StringType()),
+    ("demand_weight", T.IntegerType()),
+)
+
+CALENDAR_MASTER = _struct(
+    ("calendar_date", T.DateType()),
+    ("holiday_name", T.StringType()),
+    ("holiday_class", T.StringType()),
+    ("is_holiday", T.BooleanType()),
+    ("is_school_term", T.BooleanType()),
+)
+
 TRIP_ASSIGNMENTS = _struct(
     ("assignment_id", T.StringType()),
     ("trip_key", T.StringType()),
@@ -214,8 +231,10 @@ SOURCE_SCHEMAS = {
     "zone_versions": ZONE_VERSIONS,
     "payment_methods": PAYMENT_METHODS,
     "weather_daily": WEATHER_DAILY,
+    "zone_poi": ZONE_POI,
     "vendor_master": VENDOR_MASTER,
     "fare_regime_master": FARE_REGIME_MASTER,
+    "calendar_master": CALENDAR_MASTER,
     "vehicles": VEHICLES,
     "drivers": DRIVERS,
     "leases": LEASES,

@@ -105,3 +105,17 @@ def incremental_upsert(spark: SparkSession, source: DataFrame, target: str, key:
     for finished in sorted({run, *stopped}):
         _append_log(spark, log_path, finished, mark, "committed")
     return len(months)
+
+
+def append_missing(spark: SparkSession, source: DataFrame, target: str, key: str, ts: str, run: int,
+                   partition_col: str = "pickup_month") -> None:
+    """Add the ``source`` rows whose ``key`` the target lacks, whatever their ``ts``, tagged ``load_run = run``.
+
+    It picks up rows that arrived behind the high-water mark of ``incremental_upsert``.  Rows already in the target
+    stay as they are and their files are not touched, so a rerun adds nothing, and the run after one that stopped
+    midway adds what is still missing.  ``source`` holds each key once.
+    """
+    new = source.withColumn("load_run", F.lit(run)).withColumn(partition_col, F.date_format(F.col(ts), "yyyy-MM"))
+    if _exists(spark, target):
+        new = new.join(spark.read.parquet(target).select(key), key, "left_anti")
+    new.write.mode("append").partitionBy(partition_col).parquet(target)
