@@ -114,3 +114,12 @@ def test_common_subsequence():
 
     assert common_subsequence(np.array([1, 2, 3, 4, 2]), np.array([2, 9, 3, 2, 4])) == 3
     assert common_subsequence(np.array([1]), np.array([], int)) == 0
+
+
+def test_every_exact_leak_of_a_large_benchmark_is_found(spark):
+    r = random.Random(4)
+    text = lambda n: " ".join(f"w{r.randint(0, 30000)}" for _ in range(n))
+    items = [(i, text(r.randint(15, 59))) for i in range(2000)]
+    docs = [(i, text(60) + " " + items[i][1] + " " + text(60)) for i in range(0, 2000, 20)]
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((x["doc_id"], x["item_id"]) for x in found.collect()) == [(i, i) for i, _ in docs]

@@ -1,8 +1,9 @@
 """Finds benchmark items in documents, also when reworded, by latent semantic retrieval.
 
 Items are TF-IDF vectors over their own words, weighted by how many documents of the whole corpus have each word.  A
-randomised singular value decomposition, added up by Spark over the items' partitions, gives a latent space.  Windows of
-every document are projected into it and compared with all items by cosine.  Each candidate is then checked on the words
+randomised singular value decomposition, added up by Spark over the items' partitions, gives a latent space.  A space
+holds no more items than it has dimensions, so that it keeps each of them whole.  Windows of every document are projected
+into all spaces and compared with the items by cosine.  Each candidate is then checked on the words
 themselves: the longest common subsequence of the item and the text around the window, for the whole item and for its
 last part, where a benchmark keeps its answer.
 """
@@ -14,14 +15,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import small_batches
 from tripyard.llm.words import hashed_words
 
-ITEMS_AT_ONCE = 2000  # items that one pass over the documents searches for
-DIMENSIONS = 256
+ITEMS_AT_ONCE = 2000  # items that one pass over the documents searches for, in several latent spaces
+DIMENSIONS = 256  # and the most items, of one latent space
 WINDOW, STEP = 32, 8  # words
 
 _PAIRS = "doc_id long, item_id long, similarity double, overlap double, answer_overlap double, first_word long, n_words long"
@@ -48,12 +49,10 @@ class Vocabulary:
 
 
 class Space(NamedTuple):
-    vocabulary: Vocabulary
-    idf: np.ndarray  # by word number; the last one is for words that no item has
-    basis: np.ndarray  # word number x dimension
+    rows: np.ndarray  # by word number: the word's row in the basis; the last one is for words that no item has
+    basis: np.ndarray  # row x dimension, times the word's weight; the last row, all zeros, is for words that the space lacks
     items: np.ndarray  # dimension x item, of length 1
-    ids: list[int]
-    words: list[np.ndarray]  # each item's word hashes
+    numbers: np.ndarray  # by item: its number among all items of this pass
 
 
 def _word_lists(texts: pa.Array) -> list[np.ndarray]:
@@ -81,33 +80,47 @@ def document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> tuple[int,
     return int(counts[-1]), counts[:-1]
 
 
-def _vectors(word_lists: list[np.ndarray], vocabulary: Vocabulary, idf: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(word_lists), len(vocabulary.hashes)), np.float32)
-    for row, words in zip(out, word_lists):
-        np.add.at(row, vocabulary.find(words), 1)
-    out *= idf[:-1]
+def _vectors(word_rows: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(word_rows), len(weights)), np.float32)
+    for vector, rows in zip(out, word_rows):
+        np.add.at(vector, rows, 1)
+    out *= weights
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
-def latent_basis(items: DataFrame, vocabulary: Vocabulary, idf: np.ndarray, dimensions: int, rounds: int = 2) -> np.ndarray:
+def latent_basis(items: DataFrame, weights: np.ndarray, dimensions: int, rounds: int = 2) -> np.ndarray:
     """The leading right singular vectors of the items' TF-IDF matrix, by randomised subspace iteration.
 
-    Each round, every partition multiplies its own rows with the current subspace; the driver adds up the few products.
+    ``items`` has one binary column, each item's words as int32 positions in ``weights``.  Each round, every partition
+    multiplies its own rows with the current subspace; the driver adds up the few products.
     """
-    subspace = np.random.default_rng(5).standard_normal((len(vocabulary.hashes), dimensions)).astype(np.float32)
+    subspace = np.random.default_rng(5).standard_normal((len(weights), dimensions)).astype(np.float32)
     for _ in range(rounds + 1):
         subspace = np.linalg.qr(subspace)[0].astype(np.float32)
 
         def multiply(batches: Iterator[pa.RecordBatch], basis=subspace) -> Iterator[pa.RecordBatch]:
             for b in batches:
-                rows = _vectors(_word_lists(b.column(0)), vocabulary, idf)
+                rows = _vectors([np.frombuffer(w, np.int32) for w in b.column(0).to_pylist()], weights)
                 yield pa.RecordBatch.from_arrays([pa.array([(rows.T @ (rows @ basis)).tobytes()], pa.binary())], names=["product"])
 
-        parts = items.select("text").coalesce(4).mapInArrow(multiply, "product binary").toLocalIterator()
+        parts = items.coalesce(4).mapInArrow(multiply, "product binary").toLocalIterator()
         subspace = sum(np.frombuffer(r["product"], np.float32).reshape(subspace.shape) for r in parts)
     return np.linalg.qr(subspace)[0].astype(np.float32)
 
 
+def latent_space(spark: SparkSession, items: list[np.ndarray], numbers: np.ndarray, idf: np.ndarray) -> Space:
+    """The space of ``items``, each an array of word numbers; it has a dimension for every item, so it keeps them whole."""
+    known = np.unique(np.concatenate(items))
+    rows = np.full(len(idf), len(known), np.int32)
+    rows[known] = np.arange(len(known))
+    word_rows, weights = [rows[w] for w in items], idf[known]
+    table = spark.createDataFrame([(w.tobytes(),) for w in word_rows], "words binary")
+    basis = latent_basis(table, weights, min(len(items), len(known)))
+    latent = _vectors(word_rows, weights) @ basis
+    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    return Space(rows, np.vstack((basis * weights[:, None], np.zeros((1, basis.shape[1]), np.float32))), latent.T.copy(), numbers)
+
+
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     """The length of the longest common subsequence, with the positions of ``a`` as bits of one integer."""
     places: dict[int, int] = {}
@@ -121,44 +134,51 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def _search(space: Space, least_cosine: float, overlap: float):
-    known = len(space.vocabulary.hashes)
-    squares = space.idf.astype(np.float64) ** 2
+def _search(vocabulary: Vocabulary, idf: np.ndarray, spaces: list[Space], ids: list[int], targets: list[np.ndarray],
+            least_cosine: float, overlap: float):
+    squares = idf.astype(np.float64) ** 2
+    steps = WINDOW // STEP
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             docs, found = b.column(0).to_pylist(), {}
             for part in hashed_words(b.column(1), bare=True):
-                words = space.vocabulary.find(part.hashes)
+                words = vocabulary.find(part.hashes)
                 total = np.concatenate(([0], np.cumsum(squares[words])))
-                inside = np.concatenate(([0], np.cumsum(np.where(words >= 0, squares[words], 0))))
                 sizes = np.diff(part.first)
                 count = np.where(sizes > 0, np.maximum(0, -(-(sizes - WINDOW) // STEP)) + 1, 0)
                 row = np.repeat(np.arange(len(sizes)), count)
                 low = part.first[row] + STEP * (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count))
                 high = np.minimum(low + WINDOW, part.first[row + 1])
-                # A window's cosine with any item is at most its known words' share of its length.
                 energy = total[high] - total[low]
-                hopeful = np.flatnonzero(inside[high] - inside[low] >= least_cosine**2 * energy)
-                for at in range(0, len(hopeful), 4096):
-                    some = hopeful[at:at + 4096]
-                    spread = low[some][:, None] + np.arange(WINDOW)
-                    w = np.where(spread < high[some][:, None], words[np.minimum(spread, len(words) - 1)], -1)
-                    weights = np.where(w >= 0, space.idf[w], 0)
-                    latent = np.einsum("ij,ijk->ik", weights, space.basis[w]) if known else np.zeros((len(some), 1))
-                    cosine = (latent @ space.items) / np.sqrt(np.maximum(energy[some], 1e-9))[:, None]
-                    for i, item in zip(*np.nonzero(cosine >= least_cosine)):
-                        r, target = row[some[i]], space.words[item]
-                        begin = max(part.first[r], low[some[i]] - len(target))
-                        around = part.hashes[begin:min(part.first[r + 1], high[some[i]] + len(target))]
-                        whole = common_subsequence(target, around) / len(target)
-                        answer = target[-max(1, len(target) // 4):]
-                        last = common_subsequence(answer, around) / len(answer)
-                        if whole >= overlap and (last >= overlap or whole >= (1 + overlap) / 2):
-                            key, score = (part.rows.start + int(r), int(item)), float(min(1, cosine[i, item]))
-                            if key not in found or found[key][1:] < (whole, score):
-                                found[key] = (int(begin - part.first[r]), whole, score, last, len(around))
-            rows = [(docs[r], space.ids[i], score, whole, last, start, n) for (r, i), (start, whole, score, last, n) in found.items()]
+                # Every text is followed by a window of nothing, so that its last windows do not reach into the next text.
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                apart, padded = np.arange(len(words)) + WINDOW * text, np.full(len(words) + WINDOW * len(sizes), -1, np.int32)
+                padded[apart] = words
+                for space in spaces:
+                    at_row = space.rows[words]
+                    inside = np.concatenate(([0], np.cumsum(np.where(at_row < len(space.basis) - 1, squares[words], 0))))
+                    # A window's cosine with any item is at most its known words' share of its length.
+                    hopeful = np.flatnonzero(inside[high] - inside[low] >= least_cosine**2 * energy)
+                    for at in range(0, len(hopeful), 4096):
+                        some = hopeful[at:at + 4096]
+                        # Neighbouring windows share steps of words; each step is projected once.
+                        begins, step = np.unique((low + WINDOW * row)[some][:, None] + STEP * np.arange(steps), return_inverse=True)
+                        latent = space.basis[space.rows[padded[begins[:, None] + np.arange(STEP)]]].sum(axis=1)[step.reshape(-1, steps)].sum(axis=1)
+                        cosine = (latent @ space.items) / np.sqrt(np.maximum(energy[some], 1e-9))[:, None]
+                        for i, column in zip(*np.nonzero(cosine >= least_cosine)):
+                            r, item = row[some[i]], space.numbers[column]
+                            target = targets[item]
+                            begin = max(part.first[r], low[some[i]] - len(target))
+                            around = part.hashes[begin:min(part.first[r + 1], high[some[i]] + len(target))]
+                            whole = common_subsequence(target, around) / len(target)
+                            answer = target[-max(1, len(target) // 4):]
+                            last = common_subsequence(answer, around) / len(answer)
+                            if whole >= overlap and (last >= overlap or whole >= (1 + overlap) / 2):
+                                key, score = (part.rows.start + int(r), int(item)), float(min(1, cosine[i, column]))
+                                if key not in found or found[key][1:] < (whole, score):
+                                    found[key] = (int(begin - part.first[r]), whole, score, last, len(around))
+            rows = [(docs[r], ids[i], score, whole, last, start, n) for (r, i), (start, whole, score, last, n) in found.items()]
             columns = list(zip(*rows)) or [()] * 7
             types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
@@ -190,13 +210,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, overlap: float =
         kept = [(r["item_id"], w) for r, w in zip(rows, lists) if len(w)]
         if not kept:
             continue
-        words = [w for _, w in kept]
-        vocabulary = Vocabulary(np.concatenate(words))
+        ids, targets = [i for i, _ in kept], [w for _, w in kept]
+        vocabulary = Vocabulary(np.concatenate(targets))
         n, frequencies = document_frequencies(texts, vocabulary)
         idf = np.log((n + 1) / (np.append(frequencies, 0) + 0.5)).clip(0.01).astype(np.float32)
-        basis = latent_basis(chosen, vocabulary, idf, min(DIMENSIONS, len(kept), len(vocabulary.hashes)))
-        latent = _vectors(words, vocabulary, idf) @ basis
-        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        space = Space(vocabulary, idf, basis, latent.T.copy(), [i for i, _ in kept], words)
-        out = out.unionByName(texts.mapInArrow(_search(space, least_cosine, overlap), _PAIRS))
+        words = [vocabulary.find(w) for w in targets]
+        spaces = [latent_space(spark, words[at:at + DIMENSIONS], np.arange(at, len(words))[:DIMENSIONS], idf)
+                  for at in range(0, len(words), DIMENSIONS)]
+        out = out.unionByName(texts.mapInArrow(_search(vocabulary, idf, spaces, ids, targets, least_cosine, overlap), _PAIRS))
     return out
