@@ -123,3 +123,12 @@ def test_every_exact_leak_of_a_large_benchmark_is_found(spark):
     docs = [(i, text(60) + " " + items[i][1] + " " + text(60)) for i in range(0, 2000, 20)]
     found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert sorted((x["doc_id"], x["item_id"]) for x in found.collect()) == [(i, i) for i, _ in docs]
+
+
+def test_exact_leaks_of_short_and_long_items_are_found(spark):
+    r = random.Random(6)
+    text = lambda n, most=30000: " ".join(f"w{r.randint(0, most)}" for _ in range(n))
+    items = [(i, text(n, 300)) for i, n in enumerate([3, 5, 8, 8, 11, 14, 26, 60, 200, 350, 500, 500])]
+    docs = [(i, text(61 + i) + " " + t + " " + text(60)) for i, t in items]
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((x["doc_id"], x["item_id"]) for x in found.collect()) == [(i, i) for i, _ in docs]
