@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from tripyard.llm.fingerprints import fingerprint_texts, with_next_text, within_radius
+from tripyard.llm.fingerprints import fingerprint_texts, radius_for, with_next_text, within_radius
 from tripyard.llm.licenses import NAMES, scan_licenses
 from tripyard.llm.sharding import communication_matrix, shuffle_into_shards
 
@@ -71,3 +71,26 @@ def test_fingerprints_and_radius(spark):
     found = {(r["query"], r["match"]) for spare in (1, 2) for r in within_radius(
         *[spark.createDataFrame([(x,) for x in both], "fingerprint string")] * 2, radius=3, spare=spare).collect()}
     assert found == {(a, b) for a in both for b in both if (int(a, 16) ^ int(b, 16)).bit_count() <= 3}
+
+
+def test_near_copies_are_within_the_radius_of_their_similarity(spark):
+    random = np.random.default_rng(3)
+    pairs = lambda words: set(zip(words, words[1:]))
+    rows, similar = [], []
+    for k in range(100):
+        words = [f"w{i}" for i in random.integers(0, 5000, 250)]
+        edited = list(words)
+        for at in random.choice(250, 14, replace=False):
+            edited[at] = "edit"
+        similar.append(len(pairs(words) & pairs(edited)) / len(pairs(words) | pairs(edited)))
+        rows += [(k, " ".join(words)), (k + 100, " ".join(edited))]
+    assert 0.78 < np.mean(similar) < 0.82
+    prints = fingerprint_texts(spark.createDataFrame(rows, "k long, text string"), ["k"]).localCheckpoint()
+    by_key = {r["k"]: r["fingerprint"] for r in prints.collect()}
+    radius = radius_for(0.8)
+    found = {(r["query"], r["match"]): r["bits"] for r in within_radius(prints.where("k < 100"), prints, radius).collect()}
+    bits = {(by_key[a], by_key[b]): (int(by_key[a], 16) ^ int(by_key[b], 16)).bit_count() for a in range(100) for b in range(200)}
+    assert found == {pair: n for pair, n in bits.items() if n <= radius}
+    assert sum((by_key[k], by_key[k + 100]) in found for k in range(100)) >= 95
+    assert sum(n <= 3 for (a, b), n in bits.items() if a != b) < 5
+    assert len(found) <= 200

@@ -7,6 +7,7 @@ of equal bits estimates the cosine between the texts' term vectors.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from itertools import combinations
 
@@ -62,6 +63,16 @@ def likeness(a: Column, b: Column, lanes: int = LANES) -> Column:
     return F.greatest(F.lit(0.0), F.cos(F.lit(3.141592653589793) * differing_bits(a, b, lanes) / (64.0 * lanes)))
 
 
+def radius_for(similarity: float, lanes: int = LANES) -> int:
+    """The radius that holds about 98 % of the texts which share ``similarity`` of their distinct terms with a text.
+
+    Two texts of like length that share the part s of all their terms have the cosine 2s / (1 + s).  Each bit differs with a
+    chance of its angle over pi; two standard deviations are added to the expected number of bits.
+    """
+    bits, chance = 64 * lanes, math.acos(2 * similarity / (1 + similarity)) / math.pi
+    return math.ceil(bits * chance + 2 * math.sqrt(bits * chance * (1 - chance)))
+
+
 def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3, spare: int = 1,
                   lanes: int = LANES) -> DataFrame:
     """For each distinct fingerprint of ``queries``: every distinct one of ``fingerprints`` at most ``radius`` bits away.
@@ -69,8 +80,13 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3,
     The digits are cut into ``radius + spare`` blocks.  Two fingerprints within the radius agree on ``spare`` whole
     blocks at least, so one table per choice of ``spare`` blocks, keyed by those blocks, finds all of them.  More
     ``spare`` blocks make longer keys and more tables, for larger collections.  Returns ``query``, ``match``, ``bits``.
+
+    A wide radius leaves keys so short that the tables would pair a large part of all fingerprints.  Then ``queries`` are sent to
+    all executors and compared with every fingerprint, which takes two bit counts a pair and makes no rows but matches.
     """
     n, digits = radius + spare, 16 * lanes
+    if math.comb(n, spare) * n > 2 ** (4 * digits * spare // n):
+        return _compare_all(queries, fingerprints, radius, lanes)
     edges = [digits * i // n for i in range(n + 1)]
     block = lambda i: F.substring("fingerprint", edges[i] + 1, edges[i + 1] - edges[i])
     tables = F.explode(F.array(*[F.concat(F.lit(f"{k}:"), *[block(i) for i in chosen])
@@ -81,6 +97,17 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3,
             .where(F.col("bits") <= radius).distinct())
 
 
+def _compare_all(queries: DataFrame, fingerprints: DataFrame, radius: int, lanes: int) -> DataFrame:
+    def side(df: DataFrame, name: str) -> DataFrame:
+        parts = _lanes(F.col("fingerprint"), lanes)
+        longs = [F.shiftleft(parts[2 * i], 32).bitwiseOR(parts[2 * i + 1]).alias(f"_{name}{i}") for i in range(lanes)]
+        return df.select("fingerprint").distinct().select(F.col("fingerprint").alias(name), *longs)
+
+    bits = reduce(lambda x, y: x + y, [F.bit_count(F.col(f"_query{i}").bitwiseXOR(F.col(f"_match{i}"))) for i in range(lanes)])
+    return (side(fingerprints, "match").join(F.broadcast(side(queries, "query")), bits <= radius)
+            .select("query", "match", bits.alias("bits")))
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) with the text that follows in descending ``doc_id`` order; the first follows the last.
 

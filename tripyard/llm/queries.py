@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.decontamination import find_benchmark_items
-from tripyard.llm.fingerprints import fingerprint_texts, likeness, with_next_text, within_radius
+from tripyard.llm.fingerprints import fingerprint_texts, likeness, radius_for, with_next_text, within_radius
 from tripyard.llm.licenses import scan_licenses
 from tripyard.llm.near_copies import near_copy_groups
 from tripyard.llm.packing import pack_documents
@@ -51,7 +51,8 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well fingerprints tell a half-edited copy of each document from the document that follows it.
 
-    ``n_close`` counts, for each document whose id is divisible by 100, the other documents within the search radius.
+    ``n_close`` counts, for each document whose id is divisible by 100, the other documents whose fingerprints are as
+    close as those of texts that share four fifths of their word pairs.
     """
     rows = with_next_text(documents(spark, data_dir))
     half = F.floor(F.length("text") / 2).cast("int")
@@ -69,7 +70,7 @@ def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("fingerprint").alias("next_fingerprint"))
     asked = own.where("doc_id % 100 = 0")
     copies = own.groupBy(F.col("fingerprint").alias("match")).count()
-    close = (within_radius(asked, own).join(copies, "match").groupBy(F.col("query").alias("fingerprint"))
+    close = (within_radius(asked, own, radius_for(0.8)).join(copies, "match").groupBy(F.col("query").alias("fingerprint"))
              .agg((F.sum("count") - 1).alias("n_close")))
     return (own.join(changed, ["range", "place"]).join(after, ["next_range", "next_place"])
             .join(close, "fingerprint", "left")
