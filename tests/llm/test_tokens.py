@@ -72,3 +72,9 @@ def test_token_files_round_trip(spark, docs, tmp_path):
         assert (r["start"], r["n_tokens"], r["ids_crc32"]) == (start, len(want), zlib.crc32(want.tobytes()))
         assert ids[r["doc_id"]] == want.tolist()
         start += len(want)
+
+
+def test_short_texts_fill_their_sequences(spark):
+    rows = pack_documents(spark.createDataFrame([(i, "a short text") for i in range(4000)], "doc_id long, text string").coalesce(1)).collect()
+    assert len(rows) == 4000
+    assert len({r["sequence_id"] for r in rows}) <= 1.03 * sum(r["length"] for r in rows) / 2048 + 1

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from tripyard.llm.components import small_batches
 from tripyard.llm.tokens import encoder, tokenizer_path
 
+SEQUENCES_AT_ONCE = 100  # a batch fills so many at least, so that its last one's padding hardly counts
+
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -83,7 +85,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     A null or empty text is one piece holding the end id.  Repeated rows are packed once each.  An empty table gives
     no piece.  Columns other than the two are ignored, whatever their names.  Ties are broken by input order.
 
-    ``batch`` documents are balanced together, which bounds a task's memory.
+    At least ``batch`` documents that fill ``SEQUENCES_AT_ONCE`` sequences are balanced together, or 32 MB of ids, which
+    bounds a task's memory.
     """
     path = tokenizer_path(tokenizer)
 
@@ -126,7 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
                 ids += part.column(0).to_pylist()
                 tokens += more
                 held += sum(map(len, more))
-                if len(ids) >= batch or held > 32 << 20:
+                if len(ids) >= batch and held >= 4 * capacity * SEQUENCES_AT_ONCE or held > 32 << 20:
                     out, sequence = flush(ids, tokens, sequence)
                     yield out
                     ids, tokens, held = [], [], 0
