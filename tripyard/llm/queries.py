@@ -1,4 +1,4 @@
-"""One function of (spark, data_dir) per operator: applies it to all of a folder's ``documents``."""
+"""One function of (spark, data_dir) per operator: applies it to all of a folder's ``documents`` or ``pages``."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripyard.llm.decontamination import find_benchmark_items
 from tripyard.llm.fingerprints import fingerprint_texts, likeness, radius_for, with_next_text, within_radius
 from tripyard.llm.licenses import scan_licenses
+from tripyard.llm.main_text import extract_main_text
 from tripyard.llm.near_copies import near_copy_groups
 from tripyard.llm.packing import pack_documents
 from tripyard.llm.repeats import remove_repeats
@@ -105,3 +106,9 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that stands in a document, word for word or reworded."""
     return find_benchmark_items(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page of the folder's ``pages``."""
+    found = extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
