@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tripyard.plans import trips
 from tripyard.sources import sinks
 from tripyard.sources.landing import read_feed
 from tripyard.sources.schemas import SOURCE_SCHEMAS
-from tripyard.sources.tables import SchemaMismatch
+from tripyard.sources.tables import SchemaMismatch, read_source
 
 
 @pytest.fixture
@@ -61,3 +62,35 @@ def test_next_run_completes_a_stopped_load(spark, tmp_path):
     assert [(r["trip_key"], r["load_run"]) for r in loaded] == [("a", 2), ("b", 2), ("c", 2)]
     assert sinks.incremental_upsert(spark, rows, target, "trip_key", "at", 1) == 0
     assert sinks.incremental_upsert(spark, rows, target, "trip_key", "at", 3) == 0
+
+
+def test_the_mark_reaches_both_scans(spark, sf001):
+    feeds = [read_source(spark, sf001, name) for name in ("yellow_trips", "green_trips")]
+    mark = dt.datetime(2024, 6, 30)
+    after = trips.deduped_after(*feeds, mark)
+    plan = after._jdf.queryExecution().executedPlan().toString()
+    for column in ("tpep_pickup_datetime", "lpep_pickup_datetime"):
+        assert f"GreaterThan({column},{mark:%Y-%m-%dT%H:%M})" in plan
+    everything = trips.dedup_trips(trips.unify_feeds(*feeds)).where(F.col("pickup_datetime") > F.lit(mark).cast("timestamp_ntz"))
+    assert sorted(after.collect()) == sorted(everything.collect()) != []
+
+
+def test_a_new_day_leaves_the_files_of_other_days(spark, tmp_path):
+    """Rows above the mark whose keys are new are added; only a month that holds such a key is written anew."""
+    target = str(tmp_path / "trips")
+    day = lambda *rows: spark.createDataFrame([(k, dt.datetime.fromisoformat(at)) for k, at in rows], "trip_key string, at timestamp_ntz")
+    files = lambda: {f.path.split("/")[-1] for f in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(target).select("path").collect()}
+    loaded = lambda: {(r["trip_key"], r["load_run"]) for r in spark.read.parquet(target).collect()}
+    asked = []
+    source = lambda rows: lambda mark: asked.append(mark) or rows
+    sinks.incremental_upsert(spark, source(day(("a", "2024-01-05"), ("b", "2024-02-05"))), target, "trip_key", "at", 1)
+    first = files()
+    sinks.incremental_upsert(spark, source(day(("b", "2024-02-05"), ("c", "2024-02-06"), ("d", "2024-03-01"))), target, "trip_key", "at", 2)
+    assert asked == [sinks.EMPTY_MARK, dt.datetime(2024, 2, 5)] and first < files()
+    assert loaded() == {("a", 1), ("b", 1), ("c", 2), ("d", 2)}
+    sinks.incremental_upsert(spark, day(("c", "2024-03-02"), ("d", "2024-03-03")), target, "trip_key", "at", 3)
+    assert loaded() == {("a", 1), ("b", 1), ("c", 2), ("c", 3), ("d", 3)}, "keys are replaced in the months that receive rows"
+    sinks.append_missing(spark, day(("e", "2024-01-01"), ("a", "2024-01-05")), target, "trip_key", "at", 4)
+    before = files()
+    sinks.append_missing(spark, day(("e", "2024-01-01"), ("a", "2024-01-05")), target, "trip_key", "at", 5)
+    assert ("e", 4) in loaded() and ("a", 1) in loaded() and files() == before

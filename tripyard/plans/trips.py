@@ -9,6 +9,8 @@ rather than joined back on the trip key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,6 +105,16 @@ def dedup_trips(keyed: DataFrame) -> DataFrame:
     return first_per_key(keyed.select(*CONFORMED_COLUMNS, *EXTRA_COLUMNS), ["trip_key"], order)
 
 
+def deduped_after(yellow: DataFrame, green: DataFrame, mark: dt.datetime) -> DataFrame:
+    """The deduplicated trips picked up after ``mark``.
+
+    The mark filters the raw rows, so both scans skip what lies before it.  That is exact, because the key holds the pickup
+    time: all copies of a trip lie on the same side.
+    """
+    raw = unify_feeds(yellow, green)
+    return dedup_trips(raw.where(F.col("pickup_datetime") > F.lit(mark).cast(T.TimestampNTZType())))
+
+
 def conformed(deduped: DataFrame) -> DataFrame:
     return deduped.select(*CONFORMED_COLUMNS)
 

@@ -1,7 +1,7 @@
 """Table sinks: full refresh, and an incremental upsert above a high-water mark.
 
-Parquet has no delete, so the upsert rewrites only the partitions (pickup
-months) that receive rows, with dynamic partition overwrite.  Each load is
+Parquet has no delete, so the upsert rewrites the partitions (pickup
+months) in which it replaces rows, with dynamic partition overwrite.  Each load is
 recorded in a small load log next to the table, first as started (with the
 mark it used) and then as committed.  The load after one that stopped midway
 starts from that one's mark, under whatever run number, and because rows are
@@ -11,6 +11,7 @@ replaced by key it completes the table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +50,29 @@ def _append_log(spark: SparkSession, log_path: str, run: int, mark: dt.datetime,
     spark.createDataFrame([(run, mark, status)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
 
 
-def incremental_upsert(spark: SparkSession, source: DataFrame, target: str, key: str, ts: str, run: int,
-                       partition_col: str = "pickup_month", partition_expr: F.Column | None = None) -> int:
+def _write_months(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
+    """Writes ``df`` by month, with few files for a quiet month and many tasks for a busy one."""
+    (df.hint("rebalance", partition_col).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+
+
+def _staged(df: DataFrame, path: str, partition_col: str) -> tuple[DataFrame, list[str]]:
+    """``df`` written to ``path`` and read back, and its months: everything after this reads the rows, not their lineage."""
+    _write_months(df, path, partition_col)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path)
+    return rows, [r[0] for r in rows.select(partition_col).distinct().collect()]
+
+
+def incremental_upsert(spark: SparkSession, source: DataFrame | Callable[[dt.datetime], DataFrame], target: str, key: str, ts: str,
+                       run: int, partition_col: str = "pickup_month", partition_expr: F.Column | None = None) -> int:
     """Load ``source`` rows with ``ts`` strictly later than the target's latest
     ``ts`` (1900-01-01 when empty), replacing target rows with the same ``key``.
 
-    Rows are tagged ``load_run = run``.  Only the partitions receiving rows are
-    rewritten.  Returns the number of partitions written (0 when nothing is new).
-    A rerun of a committed run changes nothing.  Runs recorded as started but not
-    committed are made good by this one, which loads from the earliest of their marks.
+    A ``source`` that is a function gets that mark and returns at least the rows after it, so it can filter before it
+    joins or deduplicates and read one new day instead of all history.  Rows are tagged ``load_run = run``.  Keys are looked up
+    only in the partitions that receive rows; of these, the ones that hold such a key are rewritten and the others get new
+    files.  Returns the number of partitions written (0 when nothing is new).  A rerun of a committed run changes nothing.  Runs
+    recorded as started but not committed are made good by this one, which loads from the earliest of their marks.
     """
     log_path = f"{target.rstrip('/')}__loads"
     staging = f"{target.rstrip('/')}__staging/run={run}"
@@ -78,30 +93,24 @@ def incremental_upsert(spark: SparkSession, source: DataFrame, target: str, key:
         _append_log(spark, log_path, run, mark, "started")
 
     part = partition_expr if partition_expr is not None else F.date_format(F.col(ts), "yyyy-MM")
-    new = (
-        source.where(F.col(ts) > F.lit(mark).cast(T.TimestampNTZType()))
-        .withColumn("load_run", F.lit(run))
-        .withColumn(partition_col, part)
-    )
-    months = [r[0] for r in new.select(partition_col).distinct().collect()]
+    above = source(mark) if callable(source) else source
+    new, months = _staged(above.where(F.col(ts) > F.lit(mark).cast(T.TimestampNTZType())).withColumn("load_run", F.lit(run))
+                          .withColumn(partition_col, part), f"{staging}/new", partition_col)
     if months:
-        merged = new
+        rewritten = []
         if have_target:
             existing = spark.read.parquet(target).where(F.col(partition_col).isin(*months))
-            kept = existing.join(new.select(key), key, "left_anti")
-            merged = kept.unionByName(new.select(*kept.columns))
-        # Materialise the merge before touching the target, so the overwrite
-        # never reads the files it replaces.
-        merged.write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging)
-        # Each task writes its own files into the months it holds, so a busy
-        # month is written by many tasks rather than one.
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(target)
-        )
+            replaced = existing.join(new.select(key), key, "left_semi").select(partition_col).distinct()
+            rewritten = [r[0] for r in replaced.collect()]
+        if rewritten:
+            in_rewritten = F.col(partition_col).isin(*rewritten)
+            kept = existing.where(in_rewritten).join(new.select(key), key, "left_anti")
+            # Materialise the merge before touching the target, so the overwrite never reads the files it replaces.
+            merged, _ = _staged(kept.unionByName(new.where(in_rewritten)), f"{staging}/merged", partition_col)
+            _write_months(merged, target, partition_col)
+            new = new.where(~in_rewritten)
+        if len(rewritten) < len(months):
+            _write_months(new, target, partition_col, "append")
     for finished in sorted({run, *stopped}):
         _append_log(spark, log_path, finished, mark, "committed")
     return len(months)
@@ -111,11 +120,16 @@ def append_missing(spark: SparkSession, source: DataFrame, target: str, key: str
                    partition_col: str = "pickup_month") -> None:
     """Add the ``source`` rows whose ``key`` the target lacks, whatever their ``ts``, tagged ``load_run = run``.
 
-    It picks up rows that arrived behind the high-water mark of ``incremental_upsert``.  Rows already in the target
-    stay as they are and their files are not touched, so a rerun adds nothing, and the run after one that stopped
-    midway adds what is still missing.  ``source`` holds each key once.
+    It picks up rows that arrived behind the high-water mark of ``incremental_upsert``.  Only the months that ``source`` has
+    rows in are searched for its keys, so ``source`` should be what newly arrived.  Rows already in the target stay as they are
+    and their files are not touched, so a rerun adds nothing, and the run after one that stopped midway adds what is
+    still missing.  ``source`` holds each key once, and equal keys have equal months.
     """
     new = source.withColumn("load_run", F.lit(run)).withColumn(partition_col, F.date_format(F.col(ts), "yyyy-MM"))
     if _exists(spark, target):
-        new = new.join(spark.read.parquet(target).select(key), key, "left_anti")
-    new.write.mode("append").partitionBy(partition_col).parquet(target)
+        new, months = _staged(new, f"{target.rstrip('/')}__staging/missing={run}", partition_col)
+        if not months:
+            return
+        held = spark.read.parquet(target).where(F.col(partition_col).isin(*months))
+        new = new.join(held.select(key), key, "left_anti")
+    _write_months(new, target, partition_col, "append")
