@@ -10,8 +10,9 @@ from tripyard.plans import quality
 
 def test_suite_rows_match_each_check_on_odd_tables(spark, odd_dir):
     w = jobs.warehouse(spark, odd_dir)
-    suite = {r.test_name: r for r in jobs.run_data_tests(spark, odd_dir).collect()}
-    assert len(suite) == jobs.run_data_tests(spark, odd_dir).count(), "test names repeat"
+    found = jobs.run_data_tests(spark, odd_dir).collect()
+    suite = {r.test_name: r for r in found}
+    assert len(suite) == len(found), "test names repeat"
 
     for name in ("check_unique", "check_not_null", "check_accepted_values", "check_relationships",
                  "check_scd2_overlap", "check_time_budget", "check_forbidden_rows"):

@@ -112,12 +112,12 @@ def bool_and3(*conds: Column) -> Column:
 def band_order(value, bands) -> Column:
     """Order of the half-open band [min, max) holding ``value``; NULL outside every band.
 
-    ``bands`` is a sequence of (order, label, min, max).  Evaluated as a CASE
+    ``bands`` is a sequence of (order, min, max).  Evaluated as a CASE
     expression, so placing rows in bands needs no join.
     """
     v = col(value)
     expr = None
-    for order, _label, lo, hi in bands:
+    for order, lo, hi in bands:
         cond = (v >= F.lit(lo)) & (v < F.lit(hi))
         expr = F.when(cond, F.lit(order)) if expr is None else expr.when(cond, F.lit(order))
     return expr.cast("int")

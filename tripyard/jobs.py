@@ -8,11 +8,13 @@ model; no job collects data to the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators import profiling, sampling
-from tripyard.plans import dims, fleet, fleet_reports, nightly, poi, quality, reports, trips
+from tripyard.plans import data_tests, dims, fleet, fleet_reports, nightly, poi, quality, reports, trips
 from tripyard.plans.warehouse import Warehouse
 from tripyard.session import apply_job_conf, new_run_dir
 from tripyard.sources import landing
@@ -20,6 +22,8 @@ from tripyard.sources.schemas import SOURCE_SCHEMAS
 from tripyard.sources.sinks import write_table
 from tripyard.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The session's warehouse over ``data_dir``, reused until a source file is added, replaced or removed.
@@ -90,16 +94,23 @@ def trip_band_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _zones_reported(w: Warehouse) -> Warehouse:
+    """Warns of zone versions that overlap, before anything is joined to them; the join takes the one that starts last."""
+    for r in quality.check_scd2_overlap(w).collect():
+        log.warning("zone %s: the version from %s ends on %s, after the next one starts on %s", *r)
+    return w
+
+
 def fct_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [F.col("airport_fee_filled").alias("airport_fee") if c == "airport_fee" else F.col(c)
             for c in trips.FCT_TRIP_COLUMNS]
-    return warehouse(spark, data_dir).fct_trip.select(*cols)
+    return _zones_reported(warehouse(spark, data_dir)).fct_trip.select(*cols)
 
 
 # -- dimensions ---------------------------------------------------------------
 
 def stage_zone_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = warehouse(spark, data_dir)
+    w = _zones_reported(warehouse(spark, data_dir))
     return dims.stage_zone_versions(w.source("zone_versions"), w.rules)
 
 
@@ -503,8 +514,22 @@ def check_forbidden_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_forbidden_rows(warehouse(spark, data_dir))
 
 
+def _stored_tables(spark: SparkSession, data_dir: str) -> nightly.StoredTables:
+    """Tables that are written to a fresh run folder when they are first asked for."""
+    apply_job_conf(spark)
+    return nightly.StoredTables(Warehouse(spark, data_dir), new_run_dir(spark, "warehouse"))
+
+
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.run_data_tests(warehouse(spark, data_dir))
+    """Write the tables that have tests, then run every declared column test and assertion on what was written."""
+    return nightly.run_tests(_stored_tables(spark, data_dir))
+
+
+def check_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the facts, aggregates and marts, then run their declared tests on what was written."""
+    tables = _stored_tables(spark, data_dir)
+    tables.build(data_tests.tables_of(data_tests.MART_TESTS))
+    return data_tests.run_column_tests(tables, data_tests.MART_TESTS)
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -551,10 +576,12 @@ def sample_landing(spark: SparkSession, data_dir: str, fraction: float = 0.05, s
     )
 
 
-def nightly_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole nightly build into a fresh run folder; returns table sizes and test verdicts."""
+def nightly_warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole nightly build; returns table sizes with their locations, and test verdicts.
+
+    ``out_dir`` is the warehouse that every night brings up to date; without one, a fresh one is built in the shared folder."""
     apply_job_conf(spark)
-    return nightly.build_nightly(spark, data_dir, new_run_dir(spark, "warehouse"))
+    return nightly.build_nightly(spark, data_dir, out_dir or new_run_dir(spark, "warehouse"))
 
 
 def fleet_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:

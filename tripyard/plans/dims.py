@@ -306,17 +306,6 @@ def dim_fare_regime(trips: DataFrame, regimes: DataFrame, rules: Rules = DEFAULT
     )
 
 
-def dayparts_frame(spark: SparkSession) -> DataFrame:
-    """The hour-of-day daypart lookup as a frame (24 rows)."""
-    from tripyard.settings import DAYPART_NAMES, DAYPARTS, PEAK_HOURS
-
-    rows = []
-    for code, hours in DAYPARTS:
-        for h in hours:
-            rows.append((h, code, DAYPART_NAMES[code], h in PEAK_HOURS))
-    return spark.createDataFrame(sorted(rows), "hour_of_day int, daypart_code string, daypart_name string, is_peak boolean")
-
-
 def dim_rate_plan(spark: SparkSession) -> DataFrame:
     """One row per listed rate code."""
     return spark.createDataFrame([(c,) for c in RATE_CODES], "rate_code_id int")

@@ -15,7 +15,6 @@ from tripyard.functions.columns import (
     broadcast_if_small,
     cents,
     daypart_code,
-    in_window,
     month_start,
     safe_ratio,
     seconds_between,
@@ -422,7 +421,3 @@ def mart_vehicle_utilisation(vehicle_monthly: DataFrame, vehicles: DataFrame) ->
         safe_ratio(F.col("_gross_c") / 100.0, "online_hours").alias("revenue_per_online_hour"),
         safe_ratio((F.col("_gross_c") - F.col("_maint_c")) / 100.0, "active_days").alias("net_revenue_per_active_day"),
     )
-
-
-def in_report_window(ts: str, rules: Rules = DEFAULT_RULES) -> F.Column:
-    return in_window(ts, rules.report_start, rules.report_end)

@@ -1,13 +1,14 @@
 """The warehouse's declared data tests, as Spark jobs over the built models.
 
 Each ``check_*`` returns the violating rows (or a one-row verdict) for every
-instance the warehouse declares; ``run_data_tests`` runs them all and reports
-one verdict row per test.
+instance the warehouse declares; ``run_assertions`` runs them all and reports
+one verdict row per check.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripyard.operators import checks
 from tripyard.plans import fleet_reports
+from tripyard.plans.data_tests import side_by_side
 from tripyard.plans.warehouse import Warehouse
 from tripyard.settings import ACCEPTED_RATE_CODES, ENGAGEMENT_TYPES, STATUS_CODES
 
@@ -89,6 +91,7 @@ def check_freshness(w: Warehouse, now: dt.datetime = FRESHNESS_NOW) -> DataFrame
 
 
 def check_row_count(w: Warehouse) -> DataFrame:
+    """Compares the trip fact with its source; where both are stored, the stored tables."""
     return checks.row_count_match(w.conformed_trips, w.fct_trip)
 
 
@@ -97,14 +100,17 @@ def check_scd2_overlap(w: Warehouse) -> DataFrame:
     return checks.overlapping_versions(versions, "location_id", "valid_from_date", "valid_to_date")
 
 
-def _zone_month_and_hour(w: Warehouse):
+def _zone_month_and_hour(w: Warehouse, tables: Mapping[str, DataFrame] | None):
+    """Zone hours per month and per hour: the stored tables if given, else as they would be built now."""
+    if tables is not None:
+        return tables["agg_zone_monthly"], tables["agg_zone_occupancy_hourly"]
     hourly = fleet_reports.agg_zone_occupancy_hourly(w.fct_status_interval, w.current_zones)
     monthly = fleet_reports.agg_zone_monthly(hourly, w.fct_status_interval, w.current_zones, w.rules)
     return monthly, hourly
 
 
-def check_rollup(w: Warehouse) -> DataFrame:
-    monthly, hourly = _zone_month_and_hour(w)
+def check_rollup(w: Warehouse, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    monthly, hourly = _zone_month_and_hour(w, tables)
     lo, hi = w.rules.report_start.date(), w.rules.report_end.date()
     measures = ["total_hours", "on_trip_hours", "available_hours", "break_hours"]
     rolled = (
@@ -115,8 +121,8 @@ def check_rollup(w: Warehouse) -> DataFrame:
     return checks.rollup_mismatches(monthly, rolled, ["month_start_date", "location_id"], measures, 0.001)
 
 
-def check_ratio(w: Warehouse) -> DataFrame:
-    monthly, _ = _zone_month_and_hour(w)
+def check_ratio(w: Warehouse, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    monthly, _ = _zone_month_and_hour(w, tables)
     expected = F.try_divide(F.col("on_trip_hours"), F.col("total_hours"))
     bad = (F.col("total_hours") > 0) & (
         F.col("zone_utilization_rate").isNull() | (F.abs(F.col("zone_utilization_rate") - expected) > 0.0001)
@@ -141,35 +147,11 @@ def check_forbidden_rows(w: Warehouse) -> DataFrame:
     return e.where((F.col("service_type") == "green") & F.col("airport_fee").isNotNull()).select("trip_key", "airport_fee")
 
 
-def _column_tests(w: Warehouse) -> tuple[list[tuple[str, DataFrame]], list[DataFrame]]:
-    """Declared unique and not-null tests on the built models.
-
-    Returns the unique tests as (name, violating rows) and, per model, one
-    frame of (test_name, failing_rows) rows covering all its not-null columns:
-    the NULLs of every column are counted in a single aggregation, so each
-    model is scanned once for its not-null tests rather than once per column."""
-    models = {
-        "conform_trips": (w.conformed_trips, "trip_key", ["trip_key", "service_type", "pickup_datetime"]),
-        "fct_trip": (w.fct_trip, "trip_key", ["trip_key", "pickup_date_key", "daypart_code"]),
-        "dim_zone": (w.dim_zone, "zone_key", ["zone_key", "location_id"]),
-        "status_intervals": (w.status_intervals, "interval_id", ["interval_id", "shift_id", "interval_start_ts"]),
-        "fct_shift": (w.fct_shift, "shift_id", ["shift_id", "shift_date_key"]),
-        "dim_driver": (w.dim_driver, "driver_id", ["driver_id"]),
-        "dim_vehicle": (w.dim_vehicle, "vehicle_id", ["vehicle_id"]),
-    }
-    unique_tests, null_counts = [], []
-    for name, (df, key, not_null) in models.items():
-        unique_tests.append((f"unique_{name}_{key}", checks.duplicate_values(df, key)))
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"not_null_{name}_{c}") for c in not_null])
-        null_counts.append(counts.unpivot([], counts.columns, "test_name", "failing_rows"))
-    return unique_tests, null_counts
-
-
-def run_data_tests(w: Warehouse) -> DataFrame:
-    """One row per test: name, kind, failing row count and pass / fail verdict.
-
-    Row checks fail when they return rows; verdict checks (freshness, row
-    count, violation limit) fail on their own verdict."""
+def run_assertions(w: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per check above: name, kind, failing row count and pass / fail verdict.
+
+    ``w`` reads the stored ``tables`` wherever one of its models is stored.  Row checks fail when they return rows; verdict
+    checks (freshness, row count, violation limit) fail on their own verdict."""
     row_tests = [
         ("check_unique", check_unique(w)),
         ("check_not_null", check_not_null(w)),
@@ -177,25 +159,17 @@ def run_data_tests(w: Warehouse) -> DataFrame:
         ("check_relationships", check_relationships(w)),
         ("check_unique_combination", check_unique_combination(w)),
         ("check_scd2_overlap", check_scd2_overlap(w)),
-        ("check_rollup", check_rollup(w)),
-        ("check_ratio", check_ratio(w)),
+        ("check_rollup", check_rollup(w, tables)),
+        ("check_ratio", check_ratio(w, tables)),
         ("check_time_budget", check_time_budget(w)),
         ("check_forbidden_rows", check_forbidden_rows(w)),
     ]
-    unique_tests, null_counts = _column_tests(w)
-    row_tests += unique_tests
     frames = [
         df.agg(F.count(F.lit(1)).alias("failing_rows")).select(
             F.lit(name).alias("test_name"), F.lit("rows").alias("test_kind"), "failing_rows",
             F.when(F.col("failing_rows") == 0, "pass").otherwise("fail").alias("status"),
         )
         for name, df in row_tests
-    ] + [
-        counts.select(
-            "test_name", F.lit("rows").alias("test_kind"), "failing_rows",
-            F.when(F.col("failing_rows") == 0, "pass").otherwise("fail").alias("status"),
-        )
-        for counts in null_counts
     ]
     fresh = check_freshness(w).agg(
         F.count_if(F.col("status") == "error").alias("failing_rows"), F.max(F.col("status") == "warn").alias("_warn"),
@@ -214,4 +188,4 @@ def run_data_tests(w: Warehouse) -> DataFrame:
             F.when(F.col("passes"), 0).otherwise(1).cast("bigint").alias("failing_rows"),
             F.when(F.col("passes"), "pass").otherwise("fail").alias("status"),
         ))
-    return _union(frames)
+    return side_by_side(frames)

@@ -401,10 +401,6 @@ def airport_pickup_fact(fz: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def daypart_of(hour_col: str) -> F.Column:
-    return daypart_code(hour_col)
-
-
 def holiday_demand(fz: DataFrame, calendar: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each holiday's trips and revenue per pickup borough against the mean of the other days of its weekday.
 

@@ -78,37 +78,29 @@ DAYPARTS = (
     ("PMPEAK", (16, 17, 18, 19)),
     ("EVE", (20, 21, 22)),
 )
-DAYPART_NAMES = {
-    "LATE": "Late night",
-    "EARLY": "Early morning",
-    "AMPEAK": "Morning peak",
-    "MID": "Midday",
-    "PMPEAK": "Evening peak",
-    "EVE": "Evening",
-}
 # Peak hours (note hour 6 is peak although it belongs to EARLY).
 PEAK_HOURS = (6, 7, 8, 9, 16, 17, 18, 19)
 
-# Half-open bands [min, max): (order, label, min, max).
+# Half-open bands [min, max): (order, min, max).
 DISTANCE_BANDS = (
-    (1, "0 - 1 mi", 0, 1),
-    (2, "1 - 3 mi", 1, 3),
-    (3, "3 - 6 mi", 3, 6),
-    (4, "6 - 12 mi", 6, 12),
-    (5, "12 - 20 mi", 12, 20),
-    (6, "20+ mi", 20, 9999),
+    (1, 0, 1),
+    (2, 1, 3),
+    (3, 3, 6),
+    (4, 6, 12),
+    (5, 12, 20),
+    (6, 20, 9999),
 )
 DURATION_BANDS = (
-    (1, "Under 5 min", 0, 5),
-    (2, "5 - 15 min", 5, 15),
-    (3, "15 - 30 min", 15, 30),
-    (4, "30 - 60 min", 30, 60),
-    (5, "Over 60 min", 60, 99999),
+    (1, 0, 5),
+    (2, 5, 15),
+    (3, 15, 30),
+    (4, 30, 60),
+    (5, 60, 99999),
 )
 FARE_BANDS = (
-    (1, "Under $10", 0, 10),
-    (2, "$10 - $25", 10, 25),
-    (3, "$25 - $50", 25, 50),
-    (4, "$50 - $80", 50, 80),
-    (5, "Over $80", 80, 999999),
+    (1, 0, 10),
+    (2, 10, 25),
+    (3, 25, 50),
+    (4, 50, 80),
+    (5, 80, 999999),
 )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.sources.schemas import SOURCE_SCHEMAS
+from tripyard.sources.sinks import path_exists
 from tripyard.sources.tables import require_files, validate_schema
 
 # Pickup column of each trip feed.
@@ -18,16 +19,17 @@ SERVICE_TYPE = {"yellow_trips": "yellow", "green_trips": "green"}
 FOOTERS_AT_ONCE = 16
 
 
-def read_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a raw feed location with its declared schema.
+def read_feed(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
+    """Read a raw feed location, or some of its files, with the declared schema.
 
     An empty location is an error, and so is any single file with a missing,
     extra or differently typed column; the error names the file.  Only footers
     are read for this.
     """
-    require_files(path)
+    if isinstance(path, str):
+        require_files(path)
     declared = SOURCE_SCHEMAS[name]
-    feed = spark.read.schema(declared).parquet(path)
+    feed = spark.read.schema(declared).parquet(*([path] if isinstance(path, str) else path))
 
     def check(file: str) -> None:
         validate_schema(spark.read.parquet(file).schema, declared, f"{name}, {file}", exact=True)
@@ -51,6 +53,35 @@ def land_feed(df: DataFrame, target: str) -> None:
     df.write.mode("overwrite").parquet(target)
 
 
+_FILES = "file string, length long, modified long, landing int"
+
+
+def land_new_files(spark: SparkSession, path: str, name: str, target: str, run: int) -> DataFrame:
+    """Land the files at ``path`` that no earlier run has landed, and return their rows.
+
+    The rows are added to ``target`` as the partition ``landing=run``, which a repeated run writes anew.  Which file was landed by which run is
+    kept beside the table; a file that was replaced since counts as new.  Only new files are opened and checked.
+    """
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed, found = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(location, True), []
+    while listed.hasNext():
+        f = listed.next()
+        if f.getPath().getName()[0] not in "._":
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    if not found:
+        raise FileNotFoundError(f"no files at {path}")
+    log, landed = f"{target}__files", set()
+    if path_exists(spark, log):
+        landed = {(r.file, r.length, r.modified) for r in spark.read.schema(_FILES).parquet(log).where(F.col("landing") < run).collect()}
+    new = [f for f in found if f not in landed]
+    if not new:
+        return spark.createDataFrame([], SOURCE_SCHEMAS[name])
+    rows = read_feed(spark, [f for f, _, _ in new], name).withColumn("landing", F.lit(run))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landing").parquet(target)
+    spark.createDataFrame([(*f, run) for f in new], _FILES).coalesce(1).write.mode("append").parquet(log)
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{target}/landing={run}")
+
+
 def landing_manifest(bronze: DataFrame, name: str) -> DataFrame:
     """One row per landed file: rows, load id (greatest), least and greatest pickup."""
     pickup = PICKUP_COLUMN[name]

@@ -33,7 +33,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -41,7 +41,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _read_log(spark: SparkSession, log_path: str) -> list:
-    if not _exists(spark, log_path):
+    if not path_exists(spark, log_path):
         return []
     return spark.read.schema(_LOG_SCHEMA).parquet(log_path).collect()
 
@@ -50,6 +50,15 @@ def _append_log(spark: SparkSession, log_path: str, run: int, mark: dt.datetime,
     spark.createDataFrame([(run, mark, status)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
 
 
+def committed_runs(spark: SparkSession, folder: str) -> set[int]:
+    """The numbers of the runs that brought the tables in ``folder`` to an end."""
+    return {r.load_run for r in _read_log(spark, f"{folder}/runs") if r.status == "committed"}
+
+
+def commit_run(spark: SparkSession, folder: str, run: int) -> None:
+    _append_log(spark, f"{folder}/runs", run, EMPTY_MARK, "committed")
+
+
 def _write_months(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
     """Writes ``df`` by month, with few files for a quiet month and many tasks for a busy one."""
     (df.hint("rebalance", partition_col).write.mode(mode).option("partitionOverwriteMode", "dynamic")
@@ -81,7 +90,7 @@ def incremental_upsert(spark: SparkSession, source: DataFrame | Callable[[dt.dat
     if run in committed:
         return 0
     stopped = {r.load_run: r.mark for r in log if r.load_run not in committed}
-    have_target = _exists(spark, target)
+    have_target = path_exists(spark, target)
     if stopped:
         mark = min(stopped.values())
     else:
@@ -126,7 +135,7 @@ def append_missing(spark: SparkSession, source: DataFrame, target: str, key: str
     still missing.  ``source`` holds each key once, and equal keys have equal months.
     """
     new = source.withColumn("load_run", F.lit(run)).withColumn(partition_col, F.date_format(F.col(ts), "yyyy-MM"))
-    if _exists(spark, target):
+    if path_exists(spark, target):
         new, months = _staged(new, f"{target.rstrip('/')}__staging/missing={run}", partition_col)
         if not months:
             return

@@ -21,16 +21,11 @@ from pyspark.sql import functions as F
 
 from tripyard.plans import trips
 from tripyard.sources.schemas import SOURCE_SCHEMAS
+from tripyard.sources.sinks import path_exists
 
 _FEEDS = {"yellow_trips": ("yellow", "tpep"), "green_trips": ("green", "lpep")}
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def conform_batch(df: DataFrame, feed: str) -> DataFrame:
     service, prefix = _FEEDS[feed]
     keyed = trips._feed(df, service, prefix).withColumn("trip_key", trips.natural_trip_key())
@@ -53,13 +48,16 @@ def ingest_trip_files(spark: SparkSession, landing_dir: str, feed: str, target_d
     def append_new_keys(batch: DataFrame, batch_id: int) -> None:
         fresh = conform_batch(batch, feed).withColumn("pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
         fresh.persist()
-        months = [r[0] for r in fresh.select("pickup_month").distinct().collect()]
-        if months:
-            if _path_exists(spark, target_dir):
+        try:
+            months = [r[0] for r in fresh.select("pickup_month").distinct().collect()]
+            new = fresh
+            if months and path_exists(spark, target_dir):
                 seen = spark.read.parquet(target_dir).where(F.col("pickup_month").isin(*months)).select("trip_key")
-                fresh = fresh.join(seen, "trip_key", "left_anti")
-            fresh.write.mode("append").partitionBy("pickup_month").parquet(target_dir)
-        fresh.unpersist()
+                new = fresh.join(seen, "trip_key", "left_anti")
+            if months:
+                new.write.mode("append").partitionBy("pickup_month").parquet(target_dir)
+        finally:
+            fresh.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(append_new_keys)
