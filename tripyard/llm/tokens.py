@@ -13,9 +13,12 @@ from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# Words a worker remembers; beyond it the memory starts anew, which costs time but never changes an id.
+# After so many words a worker forgets those that it has not met since it last did; this costs time but never changes an id.
 MAX_KNOWN_WORDS = 400_000
 
+# A word with marks behind it.  Tokenizers that split letters from marks give it the ids of the one, then those of the other.
+MARKED = re.compile(r"([^\W\d_]+)([,.;:!?*#$%&|]+)")
+
 # Stands alone between new words that are encoded in one call, so their ids can be told apart.
 SEPARATOR = "\x02"
 
@@ -50,11 +53,27 @@ class TextEncoder:
         last = [i for t, i in self.tokenizer.get_vocab().items() if suffix and t.endswith(suffix)]
         self.ends_piece = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_piece[last] = True
+        self.splits_marks = r"[\p{L}]+|" in pattern and r"|[^\s\p{L}\p{N}]+" in pattern
         self.words: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _recall(self, new: set[str]) -> None:
+        """Makes these words known: from before the last forgetting, from their parts, or by encoding them."""
+        back = new & self.older.keys()
+        self.words.update((w, self.older[w]) for w in back)
+        new = new - back
+        found = [(w, MARKED.fullmatch(w)) for w in new] if self.splits_marks else []
+        marked = {w: m.groups() for w, m in found if m and m[1].lower().isalpha()}
+        if marked:
+            self._recall(set().union(*marked.values()).difference(self.words, new) | new.difference(marked))
+            for w, (letters, marks) in marked.items():
+                self.words[w] = self.words[letters] + self.words[marks]
+        elif new:
+            self._learn(list(new))
+
     def _learn(self, new: list[str]) -> None:
         """Encodes these words together and remembers the ids of each."""
         # Words of letters alone stay in one piece, whose last id shows its end; the others need a separator.
@@ -84,10 +103,10 @@ class TextEncoder:
         for at in range(0, len(texts), 64):
             split = [(t or "").replace("\n", " ").split(" ") for t in texts[at:at + 64]]
             if len(self.words) > MAX_KNOWN_WORDS:
-                self.words = {"": b""}
+                self.older, self.words = self.words, {"": b""}
             new = set().union(*split).difference(self.words)
             if new:
-                self._learn(list(new))
+                self._recall(new)
             out += [b"".join(map(self.words.__getitem__, words)) for words in split]
         return out
 
