@@ -132,3 +132,11 @@ def test_exact_leaks_of_short_and_long_items_are_found(spark):
     docs = [(i, text(61 + i) + " " + t + " " + text(60)) for i, t in items]
     found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert sorted((x["doc_id"], x["item_id"]) for x in found.collect()) == [(i, i) for i, _ in docs]
+
+
+def test_rows_without_an_id_all_stay(spark):
+    text = "one two three four five six seven"
+    rows = [(None, text), (None, text), (None, None), (None, None), (1, text), (1, text), (2, text), (3, None), (3, None)]
+    left = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, left)) == sorted(str(r) for r in spark.createDataFrame(
+        [(None, text), (None, text), (None, None), (None, None), (1, text), (3, None)], "doc_id long, text string").collect())

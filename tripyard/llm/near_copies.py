@@ -216,10 +216,12 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Da
 def keep_one_per_group(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
     """``docs`` with only the smallest ``doc_id`` of each group of near copies (see ``near_copy_groups``).
 
-    Rows without a ``doc_id`` or without words stay, as they link with nothing.  Of rows that repeat both id and text one
-    stays.  All columns are kept.
+    Rows without a ``doc_id`` or without words stay, as they link with nothing.  Of rows that repeat both an id and
+    its text one stays.  All columns are kept.
     """
     groups = near_copy_groups(docs, percent, shingle)
     leaving = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_leaving")).distinct()
     left = docs.join(leaving, docs["doc_id"] == leaving["_leaving"], "left_anti")
-    return left.withColumn("_text_id", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_id"]).drop("_text_id")
+    # Rows without an id are no repeats of each other, so each gets a mark of its own.
+    marks = {"_text_id": F.xxhash64("text"), "_no_id": F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())}
+    return left.withColumns(marks).dropDuplicates(["doc_id", *marks]).drop(*marks)
