@@ -1,11 +1,11 @@
 """Status intervals and zone-hour occupancy kept current from the status stream.
 
 Events arrive in any order, late, early or twice.  Each shift's events are
-kept as streaming state (``applyInPandasWithState`` keyed by shift): when a
-batch brings events for a shift, they are merged into its state by event id
-(a repeat changes nothing), the shift's intervals are recomputed in event-time
-order and emitted.  The sink upserts intervals by id and recomputes the
-zone-hour rows the emitted intervals fall in, upserting those by their key.
+kept as streaming state, a set per shift in which a repeat changes nothing.
+When a batch brings events for a shift, all events of that shift are emitted,
+and its intervals are computed from them by the batch job's own rules.  The sink
+upserts intervals by id and recomputes the zone-hour rows they fall in,
+upserting those by their key.
 
 Upserts are appends to a change log tagged with the batch id; the current
 table is the latest row per key.  State and offsets live in the checkpoint,
@@ -15,78 +15,12 @@ the same rows again under the same batch id.  No lateness bound is applied.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripyard.plans import fleet, fleet_reports
 from tripyard.sources.schemas import STATUS_EVENTS
 
-INTERVAL_SCHEMA = T.StructType([
-    T.StructField("interval_id", T.StringType()),
-    T.StructField("shift_id", T.StringType()),
-    T.StructField("driver_id", T.LongType()),
-    T.StructField("vehicle_id", T.LongType()),
-    T.StructField("status_code", T.StringType()),
-    T.StructField("zone_id", T.IntegerType()),
-    T.StructField("interval_start_ts", T.TimestampNTZType()),
-    T.StructField("interval_end_ts", T.TimestampNTZType()),
-    T.StructField("is_terminal_interval", T.BooleanType()),
-    T.StructField("interval_seconds", T.LongType()),
-    T.StructField("is_negative_interval", T.BooleanType()),
-    T.StructField("skew_seconds", T.LongType()),
-])
-_STATE_SCHEMA = "events string, shift_end_us long"
-_US = 1_000_000
-
-
-def _micros(series: pd.Series) -> pd.Series:
-    return pd.to_datetime(series).astype("datetime64[us]").astype("int64")
-
-
-def shift_intervals(events: list[dict], shift_end_us: int) -> pd.DataFrame:
-    """Intervals of one shift from its events, in (event_ts, event_id) order."""
-    ordered = sorted(events, key=lambda e: (e["ts"], e["id"]))
-    rows = []
-    for i, e in enumerate(ordered):
-        last = i == len(ordered) - 1
-        end = shift_end_us if last else ordered[i + 1]["ts"]
-        raw = (end // _US) - (e["ts"] // _US)
-        rows.append({
-            "interval_id": e["id"], "shift_id": e["shift"], "driver_id": e["driver"], "vehicle_id": e["vehicle"],
-            "status_code": e["status"], "zone_id": e["zone"],
-            "interval_start_ts": e["ts"], "interval_end_ts": end, "is_terminal_interval": last,
-            "interval_seconds": max(raw, 0), "is_negative_interval": raw < 0,
-            "skew_seconds": (e["recv"] // _US) - (e["ts"] // _US),
-        })
-    out = pd.DataFrame(rows, columns=[f.name for f in INTERVAL_SCHEMA.fields])
-    for c in ("interval_start_ts", "interval_end_ts"):
-        out[c] = pd.to_datetime(out[c], unit="us")
-    out["zone_id"] = out["zone_id"].astype("Int32")
-    return out
-
-
-def _update_shift(key, batches, state):
-    known = {}
-    shift_end_us = None
-    if state.exists:
-        stored, shift_end_us = state.get
-        known = {e["id"]: e for e in json.loads(stored)}
-    for pdf in batches:
-        ts, recv, end = _micros(pdf["event_ts"]), _micros(pdf["received_ts"]), _micros(pdf["effective_end_ts"])
-        for i, row in enumerate(pdf.itertuples(index=False)):
-            known.setdefault(row.event_id, {
-                "id": row.event_id, "shift": row.shift_id, "driver": int(row.driver_id), "vehicle": int(row.vehicle_id),
-                "status": row.status_code, "zone": None if pd.isna(row.zone_id) else int(row.zone_id),
-                "ts": int(ts.iloc[i]), "recv": int(recv.iloc[i]),
-            })
-            shift_end_us = int(end.iloc[i])
-    state.update((json.dumps(list(known.values())), shift_end_us))
-    yield shift_intervals(list(known.values()), shift_end_us)
-
 
 def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
@@ -102,40 +36,40 @@ def current_zone_hours(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_status_stream(spark: SparkSession, events_dir: str, staged_shifts: DataFrame, current_zones: DataFrame,
-                      out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
-    """Process every event file now in ``events_dir`` and stop; rerun to continue."""
-    shifts = staged_shifts.select("shift_id", "effective_end_ts")
-    events = (
-        spark.readStream.schema(STATUS_EVENTS).option("maxFilesPerTrigger", files_per_batch).parquet(events_dir)
-        .join(shifts, "shift_id")
-        .select("shift_id", "event_id", "driver_id", "vehicle_id", "event_ts", "status_code", "zone_id",
-                "received_ts", "effective_end_ts")
-    )
-    intervals = events.groupBy("shift_id").applyInPandasWithState(
-        _update_shift, INTERVAL_SCHEMA, _STATE_SCHEMA, "update", "NoTimeout",
-    )
+                      out_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1) -> None:
+    """Process every event file now in ``events_dir`` and stop; rerun to continue.
+
+    Without ``files_per_batch``, a batch takes all files that are there."""
+    reader = spark.readStream.schema(STATUS_EVENTS)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    event = F.struct(*[c for c in STATUS_EVENTS.names if c != "shift_id"])
+    per_shift = reader.parquet(events_dir).groupBy("shift_id").agg(F.collect_set(event).alias("events"))
     log_dir = f"{out_dir}/intervals_log"
     hours_dir = f"{out_dir}/zone_hours_log"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = (
-            batch.withColumn("interval_date", F.to_date("interval_start_ts"))
-            .withColumn("interval_hour", F.hour("interval_start_ts").cast("int"))
-            .withColumn("_batch", F.lit(batch_id).cast("long"))
-        )
-        changed.write.mode("append").partitionBy("interval_date").parquet(log_dir)
-        touched = changed.select("interval_date", "interval_hour", "zone_id").where(F.col("zone_id").isNotNull()).distinct()
+        # The state is read once, into a table; what follows is planned like any batch job.
+        changed_dir = f"{out_dir}/changed_shifts/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(changed_dir)
+        events = spark.read.schema(batch.schema).parquet(changed_dir).select("shift_id", F.inline("events"))
+        intervals = fleet.status_intervals(fleet.stage_status_events(events), staged_shifts)
+        (intervals.withColumn("_batch", F.lit(batch_id).cast("long")).hint("rebalance", "interval_date")
+         .write.mode("append").partitionBy("interval_date").parquet(log_dir))
+        log = spark.read.schema(intervals.schema.add("_batch", "long")).parquet(log_dir)
+        touched = (log.where(F.col("_batch") == batch_id).select("interval_date", "interval_hour", "zone_id")
+                   .where(F.col("zone_id").isNotNull()).distinct())
         dates = [r[0] for r in touched.select("interval_date").distinct().collect()]
         if not dates:
             return
-        live = _latest(spark.read.parquet(log_dir).where(F.col("interval_date").isin(*dates)), ["interval_id"])
+        live = _latest(log.where(F.col("interval_date").isin(*dates)), ["interval_id"])
         live = live.join(touched, ["interval_date", "interval_hour", "zone_id"], "left_semi")
         fct = fleet.fct_status_interval(live, current_zones)
         hourly = fleet_reports.agg_zone_occupancy_hourly(fct, current_zones)
         hourly.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(hours_dir)
 
     query = (
-        intervals.writeStream.foreachBatch(upsert)
+        per_shift.writeStream.foreachBatch(upsert)
         .outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
