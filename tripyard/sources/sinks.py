@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripyard.operators.membership import split_by_keys
+
 EMPTY_MARK = dt.datetime(1900, 1, 1)
 _LOG_SCHEMA = T.StructType([
     T.StructField("load_run", T.IntegerType()),
@@ -60,9 +62,8 @@ def commit_run(spark: SparkSession, folder: str, run: int) -> None:
 
 
 def _write_months(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
-    """Writes ``df`` by month, with few files for a quiet month and many tasks for a busy one."""
-    (df.hint("rebalance", partition_col).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    """Writes ``df`` by month.  Each task writes the months it holds, so no row is shuffled for it."""
+    df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
 
 
 def _staged(df: DataFrame, path: str, partition_col: str) -> tuple[DataFrame, list[str]]:
@@ -125,20 +126,32 @@ def incremental_upsert(spark: SparkSession, source: DataFrame | Callable[[dt.dat
     return len(months)
 
 
-def append_missing(spark: SparkSession, source: DataFrame, target: str, key: str, ts: str, run: int,
-                   partition_col: str = "pickup_month") -> None:
-    """Add the ``source`` rows whose ``key`` the target lacks, whatever their ``ts``, tagged ``load_run = run``.
+def append_missing(spark: SparkSession, source: DataFrame, target: str, key: str, ts: str, run: int | None = None,
+                   partition_col: str = "pickup_month", one_per_key: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Add the ``source`` rows whose ``key`` the target lacks, whatever their ``ts``, tagged ``load_run = run`` if there is a run.
 
     It picks up rows that arrived behind the high-water mark of ``incremental_upsert``.  Only the months that ``source`` has
     rows in are searched for its keys, so ``source`` should be what newly arrived.  Rows already in the target stay as they are
     and their files are not touched, so a rerun adds nothing, and the run after one that stopped midway adds what is
-    still missing.  ``source`` holds each key once, and equal keys have equal months.
+    still missing.  ``source`` is read several times, first for its keys alone.  It holds each key once, or ``one_per_key``
+    picks the row to keep; equal keys have equal months.
     """
-    new = source.withColumn("load_run", F.lit(run)).withColumn(partition_col, F.date_format(F.col(ts), "yyyy-MM"))
-    if path_exists(spark, target):
-        new, months = _staged(new, f"{target.rstrip('/')}__staging/missing={run}", partition_col)
-        if not months:
-            return
-        held = spark.read.parquet(target).where(F.col(partition_col).isin(*months))
-        new = new.join(held.select(key), key, "left_anti")
-    _write_months(new, target, partition_col, "append")
+    month = F.date_format(F.col(ts), "yyyy-MM")
+    new, missing = source, None
+    try:
+        if path_exists(spark, target):
+            months = [r[0] for r in source.select(month.alias(partition_col)).distinct().collect()]
+            held = spark.read.parquet(target).where(F.col(partition_col).isin(*months))
+            missing = source.select(key).join(held.select(key), key, "left_anti").persist()
+            if missing.isEmpty():
+                return
+            lacking = missing.select(F.col(key).alias("_missing"))
+            new = split_by_keys(source, key, missing)[0].join(lacking, F.col(key).eqNullSafe(F.col("_missing")), "left_semi")
+        if one_per_key is not None:
+            new = one_per_key(new)
+        if run is not None:
+            new = new.withColumn("load_run", F.lit(run))
+        _write_months(new.withColumn(partition_col, month), target, partition_col, "append")
+    finally:
+        if missing is not None:
+            missing.unpersist()

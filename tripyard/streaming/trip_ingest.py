@@ -1,8 +1,8 @@
 """Streaming ingest of trip feed files into the conformed trip table.
 
-Files are read as a file stream, one file per micro-batch in arrival order.
-Each batch is keyed and deduplicated with the same rules as the batch
-conform job, then only keys not yet in the target are appended.  The target
+Files are read as a file stream, in arrival order.  Each batch is keyed and
+deduplicated with the same rules as the batch conform job, and only keys not
+yet in the target are appended.  The target
 table itself is the record of emitted keys, and the stream's checkpoint holds
 the file offsets, so a restart resumes after the last committed file; a batch
 replayed after a failure finds its keys already present and appends nothing.
@@ -17,50 +17,39 @@ whole history of emitted keys.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripyard.plans import trips
 from tripyard.sources.schemas import SOURCE_SCHEMAS
-from tripyard.sources.sinks import path_exists
+from tripyard.sources.sinks import append_missing
 
 _FEEDS = {"yellow_trips": ("yellow", "tpep"), "green_trips": ("green", "lpep")}
 
 
-def conform_batch(df: DataFrame, feed: str) -> DataFrame:
-    service, prefix = _FEEDS[feed]
-    keyed = trips._feed(df, service, prefix).withColumn("trip_key", trips.natural_trip_key())
-    return trips.conformed(trips.dedup_trips(keyed))
-
-
 def ingest_trip_files(spark: SparkSession, landing_dir: str, feed: str, target_dir: str,
-                      checkpoint_dir: str, files_per_batch: int = 1) -> None:
+                      checkpoint_dir: str, files_per_batch: int | None = 1) -> None:
     """Process every file now in ``landing_dir`` (a folder of ``feed`` files) and stop.
 
     Run it again after more files land, or after a stop, with the same
     ``checkpoint_dir`` and ``target_dir``: it continues where it left off.
+    A delivery that comes in several files belongs in one batch, so that the
+    right one of its equal trips is kept: without ``files_per_batch``, a batch
+    takes all files that are there.
     """
-    stream = (
-        spark.readStream.schema(SOURCE_SCHEMAS[feed])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    service, prefix = _FEEDS[feed]
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[feed])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+    def keep_one(keyed: DataFrame) -> DataFrame:
+        return trips.conformed(trips.dedup_trips(keyed, reread=True))
 
     def append_new_keys(batch: DataFrame, batch_id: int) -> None:
-        fresh = conform_batch(batch, feed).withColumn("pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
-        fresh.persist()
-        try:
-            months = [r[0] for r in fresh.select("pickup_month").distinct().collect()]
-            new = fresh
-            if months and path_exists(spark, target_dir):
-                seen = spark.read.parquet(target_dir).where(F.col("pickup_month").isin(*months)).select("trip_key")
-                new = fresh.join(seen, "trip_key", "left_anti")
-            if months:
-                new.write.mode("append").partitionBy("pickup_month").parquet(target_dir)
-        finally:
-            fresh.unpersist()
+        keyed = trips._feed(batch, service, prefix).withColumn("trip_key", trips.natural_trip_key())
+        if not keyed.isEmpty():
+            append_missing(spark, keyed, target_dir, "trip_key", "pickup_datetime", one_per_key=keep_one)
 
     query = (
-        stream.writeStream.foreachBatch(append_new_keys)
+        reader.parquet(landing_dir).writeStream.foreachBatch(append_new_keys)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
