@@ -127,14 +127,14 @@ def incremental_upsert(spark: SparkSession, source: DataFrame | Callable[[dt.dat
 
 
 def append_missing(spark: SparkSession, source: DataFrame, target: str, key: str, ts: str, run: int | None = None,
-                   partition_col: str = "pickup_month", one_per_key: Callable[[DataFrame], DataFrame] | None = None) -> None:
+                   partition_col: str = "pickup_month", one_per_key: Callable[[DataFrame, bool], DataFrame] | None = None) -> None:
     """Add the ``source`` rows whose ``key`` the target lacks, whatever their ``ts``, tagged ``load_run = run`` if there is a run.
 
     It picks up rows that arrived behind the high-water mark of ``incremental_upsert``.  Only the months that ``source`` has
     rows in are searched for its keys, so ``source`` should be what newly arrived.  Rows already in the target stay as they are
     and their files are not touched, so a rerun adds nothing, and the run after one that stopped midway adds what is
     still missing.  ``source`` is read several times, first for its keys alone.  It holds each key once, or ``one_per_key``
-    picks the row to keep; equal keys have equal months.
+    picks the row to keep and is told whether the rows it gets are cheap to read again.  Keys are not NULL, and equal keys have equal months.
     """
     month = F.date_format(F.col(ts), "yyyy-MM")
     new, missing = source, None
@@ -145,10 +145,9 @@ def append_missing(spark: SparkSession, source: DataFrame, target: str, key: str
             missing = source.select(key).join(held.select(key), key, "left_anti").persist()
             if missing.isEmpty():
                 return
-            lacking = missing.select(F.col(key).alias("_missing"))
-            new = split_by_keys(source, key, missing)[0].join(lacking, F.col(key).eqNullSafe(F.col("_missing")), "left_semi")
+            new = split_by_keys(source, key, missing)[0].join(missing, key, "left_semi")
         if one_per_key is not None:
-            new = one_per_key(new)
+            new = one_per_key(new, missing is None)
         if run is not None:
             new = new.withColumn("load_run", F.lit(run))
         _write_months(new.withColumn(partition_col, month), target, partition_col, "append")

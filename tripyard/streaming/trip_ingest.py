@@ -40,8 +40,8 @@ def ingest_trip_files(spark: SparkSession, landing_dir: str, feed: str, target_d
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
-    def keep_one(keyed: DataFrame) -> DataFrame:
-        return trips.conformed(trips.dedup_trips(keyed, reread=True))
+    def keep_one(keyed: DataFrame, reread: bool) -> DataFrame:
+        return trips.conformed(trips.dedup_trips(keyed, reread))
 
     def append_new_keys(batch: DataFrame, batch_id: int) -> None:
         keyed = trips._feed(batch, service, prefix).withColumn("trip_key", trips.natural_trip_key())
