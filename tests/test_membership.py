@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.builders import frame
+from tripyard.operators.checks import orphan_keys
 from tripyard.operators.dedup import first_per_key
 from tripyard.operators.membership import count_repeated_keys, first_per_rarely_repeated_key, split_by_keys
 from tripyard.plans import trips
@@ -31,6 +32,16 @@ def test_split_by_keys_finds_every_key_and_few_others(spark):
     assert near.count() < 10 and near.count() + far.count() == df.count()
 
 
+def test_orphans_are_found_without_shuffling_parents_that_no_child_names(spark):
+    children = spark.createDataFrame([(1,), (1,), (5000,), (5000,), (None,)], "parent_id long")
+    parents = spark.range(3000).select(F.when(F.col("id") != 7, F.col("id")).alias("id"))
+    orphans = orphan_keys(children, "parent_id", parents, "id")
+    assert [tuple(r) for r in orphans.collect()] == [("5000", 2)]
+    assert "getbit" in orphans._jdf.queryExecution().optimizedPlan().toString().lower()
+    # Keys of another type are still compared by value.
+    assert [tuple(r) for r in orphan_keys(children, "parent_id", parents.select(F.col("id").cast("int")), "id").collect()] == [("5000", 2)]
+
+
 def test_missing_trips_are_added_once_from_raw_rows(spark, tmp_path):
     rows = [dict(total_amount=a, _source_file=f) for a, f in ((1.0, "b"), (1.0, "a"), (2.0, "b"), (3.0, "b"), (3.0, "a"))]
     keyed = trips._feed(frame(spark, "yellow_trips", *rows), "yellow", "tpep").withColumn("trip_key", trips.natural_trip_key())

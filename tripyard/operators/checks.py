@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.functions.columns import seconds_between, text_of
+from tripyard.operators.membership import split_by_keys
 
 
 def _text(df: DataFrame, c: str) -> F.Column:
@@ -49,8 +50,11 @@ def orphan_keys(child: DataFrame, col: str, parent: DataFrame, field: str) -> Da
     """Non-NULL foreign keys without a parent, with the child rows holding each.
 
     Children are counted per key before the anti-join, so the join sees one
-    row per distinct key."""
+    row per distinct key.  Of the parents, only those that a child may name
+    are shuffled."""
     per_key = child.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_k")).agg(F.count(F.lit(1)).alias("child_rows"))
+    if child.schema[col].dataType == parent.schema[field].dataType:  # equal keys of different types have different hashes
+        parent = split_by_keys(parent.select(field), field, child.select(F.col(col).alias(field)))[0]
     parents = parent.select(F.col(field).alias("_p")).where(F.col("_p").isNotNull()).distinct()
     orphans = per_key.join(parents, F.col("_k") == F.col("_p"), "left_anti")
     return orphans.select(text_of("_k", child.schema[col].dataType).alias("value"), "child_rows")
