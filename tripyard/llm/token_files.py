@@ -66,18 +66,23 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
      .write.options(**WRITER).parquet(path))
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of the token files with ``start``, the number of ids of all documents before each.
+def _with_starts(narrow: DataFrame, rows: DataFrame) -> DataFrame:
+    """``narrow``, one row per document, with ``start``: the number of ids of all documents before it in the files' ``rows``.
 
-    ``start`` needs the lengths only: totals per file are added up first, then rows within a file.
+    Totals per file are added up first, then rows within a file.
     """
-    rows = spark.read.schema(SCHEMA).parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("part").agg(F.sum("n_tokens").alias("_n"))  # one row per file
     files = files.select("part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     inside = Window.partitionBy("part").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.select("part", "row", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)).alias("_inside"))
-    starts = starts.join(files, "part").select("part", "row", (F.col("_base") + F.col("_inside")).alias("start"))
+    inner = narrow.withColumn("_inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
+    return inner.join(files, "part").select(*narrow.columns, (F.col("_base") + F.col("_inside")).alias("start"))
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """The documents of the token files with ``start``, the number of ids of all documents before each; it needs the lengths only."""
+    rows = spark.read.schema(SCHEMA).parquet(path)
+    starts = _with_starts(rows.select("part", "row", "n_tokens"), rows).drop("n_tokens")
     return rows.join(starts, ["part", "row"])
 
 
@@ -88,14 +93,15 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
         import zlib
 
         for b in batches:
-            lists = b.column(3)
+            lists = b.column(4)
             ids = np.asarray(lists.values).astype("<u4", copy=False)
-            edges = np.asarray(lists.offsets)
-            crcs = [zlib.crc32(ids[x:y].tobytes()) for x, y in zip(edges, edges[1:])]
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), b.column(2), pa.array(crcs, pa.int64())],
-                                             names=["doc_id", "part", "row", "ids_crc32"])
-
-    crcs = spark.read.schema(SCHEMA).parquet(path).select("doc_id", "part", "row", "ids").mapInArrow(
-        run, "doc_id long, part int, row long, ids_crc32 long")
-    starts = read_tokens(spark, path).select("part", "row", "start", F.col("n_tokens").cast("long").alias("n_tokens"))
-    return crcs.join(starts, ["part", "row"]).select("doc_id", "start", "n_tokens", "ids_crc32")
+            edges = np.asarray(lists.offsets).tolist()
+            crcs = [zlib.crc32(ids[x:y]) for x, y in zip(edges, edges[1:])]
+            yield pa.RecordBatch.from_arrays([*b.columns[:4], pa.array(crcs, pa.int64())],
+                                             names=["doc_id", "part", "row", "n_tokens", "ids_crc32"])
+
+    rows = spark.read.schema(SCHEMA).parquet(path)
+    # The ids are read once and left behind, so what is put in order is narrow.
+    digests = rows.select("doc_id", "part", "row", "n_tokens", "ids").mapInArrow(
+        run, "doc_id long, part int, row long, n_tokens int, ids_crc32 long")
+    return _with_starts(digests, rows).select("doc_id", "start", F.col("n_tokens").cast("long").alias("n_tokens"), "ids_crc32")
