@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tripyard.llm import tokens
 from tripyard.llm.packing import difference, pack, pack_documents
 from tripyard.llm.token_files import read_tokens, token_digests, write_tokens
 from tripyard.llm.tokens import encoder, tokenizer_path
@@ -30,7 +31,24 @@ def expected(text, end):
 
 def test_encoder_equals_tokenizer():
     for text in TEXTS:
-        assert encoder(tokenizer_path()).encode([text])[0] == expected(text, 0)[:-1].tobytes()
+        assert list(encoder(tokenizer_path()).encode([text]))[0] == expected(text, 0)[:-1].tobytes()
+
+
+def test_encoder_keeps_accents_with_the_marks_behind_them():
+    for text in ["\u0958, \u0130; \u0915.", "\u0958\u0130!? a\u0301, \u00e9,, x\u00b2. ,", "e\u0301."]:
+        assert list(encoder(tokenizer_path()).encode([text])) == [expected(text, 0)[:-1].tobytes()]
+
+
+def test_encoder_looks_distinct_words_up_once_and_may_forget_them(monkeypatch):
+    fresh, asked = tokens.TextEncoder(tokenizer_path()), []
+    learn = fresh._learn
+    monkeypatch.setattr(fresh, "_learn", lambda new: (asked.extend(new), learn(new)))
+    monkeypatch.setattr(tokens, "MAX_KNOWN_WORDS", 3)
+    monkeypatch.setattr(tokens, "BYTES_AT_ONCE", 40)
+    texts = ["dusk, dusk. dusk! dusk", "", None, "trips\nend; trips end", "dusk;", *TEXTS]
+    assert list(fresh.encode(texts)) == [expected(t, 0)[:-1].tobytes() for t in texts]
+    assert asked[:6] == ["dusk", ",", ".", "!", "trips", "end"]
+    assert list(fresh.encode([])) == []
 
 
 def test_pieces_cover_every_document_once(docs):

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,7 @@ def difference(sizes: list[int], slots: int) -> list[list[int]]:
             keep_a, keep_b = len(a) - over, len(b) - over
             shared = [(x[0] + y[0], x[1] + y[1]) for x, y in zip(a[keep_a:], reversed(b[keep_b:]))]
             merged = a[:keep_a] + b[:keep_b] + shared
-        merged.sort(key=lambda slot: -slot[0])
+        merged.sort(key=itemgetter(0), reverse=True)
         low = merged[-1][0] if len(merged) == slots else 0
         if low:
             merged = [(s - low, items) for s, items in merged]
@@ -123,12 +124,12 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
         tokens: list[bytes] = []
         held = 0
         for b in batches:
-            for at in range(0, b.num_rows, 64):
-                part = b.slice(at, 64)
-                more = [t + end for t in encode(part.column(1).to_pylist())]
-                ids += part.column(0).to_pylist()
-                tokens += more
-                held += sum(map(len, more))
+            for i, (doc, data) in enumerate(zip(b.column(0).to_pylist(), encode(b.column(1))), 1):
+                ids.append(doc)
+                tokens.append(data + end)
+                held += len(tokens[-1])
+                if i % 64 and i < b.num_rows:
+                    continue
                 if len(ids) >= batch and held >= 4 * capacity * SEQUENCES_AT_ONCE or held > 32 << 20:
                     out, sequence = flush(ids, tokens, sequence)
                     yield out

@@ -48,7 +48,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 b = whole.slice(at, 256)
-                data = [t + end for t in encode(b.column(1).to_pylist())]
+                data = [t + end for t in encode(b.column(1))]
                 sizes = np.array([len(t) // 4 for t in data], np.int32)
                 values = pa.array(np.frombuffer(b"".join(data), "<i4"))
                 edges = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
